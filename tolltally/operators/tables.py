@@ -99,7 +99,7 @@ class KeyedTable:
         merged = keyed_upsert(self.read(spark), writes.select(*self.schema.fieldNames()),
                               self.keys, self.order)
         merged = merged.select(*self.schema.fieldNames()).checkpoint()
-        w = merged.write.mode("overwrite")
+        w = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
         w.parquet(self.path)

@@ -234,4 +234,3 @@ def unbilled_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unbilled_calls(stored_calls(spark, data_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("TICKET_FIELDS",)]
