@@ -51,3 +51,12 @@ def format_timestamp_millis(ts: Column) -> Column:
 def format_date(c: Column, pattern: str = "yyyyMMdd") -> Column:
     """Format a date or timestamp with a datetime pattern."""
     return F.date_format(c, pattern)
+
+
+def iso_utc(ts: Column) -> Column:
+    """A timestamp as ``yyyy-MM-ddTHH:mm:ssZ`` in UTC."""
+    secs = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    return F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit("T"),
+                    F.format_string("%02d:%02d:%02d", (secs / 3600).cast("int"),
+                                    ((secs % 3600) / 60).cast("int"), (secs % 60).cast("int")),
+                    F.lit("Z"))

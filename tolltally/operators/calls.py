@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tolltally.functions.dates import yyyymmdd
+from tolltally.functions.dates import iso_utc, yyyymmdd
 from tolltally.schemas import CALL_COLUMNS, STATUS_UNREADABLE
 
 PASSWORD, EXTENSION = "PASSWORD", "EXTENSION"
@@ -32,7 +32,7 @@ def call_text(calls: DataFrame) -> DataFrame:
     rendered = F.to_json(F.struct(
         F.col("call_key").alias("callKey"),
         yyyymmdd(F.col("call_date")).alias("date"),
-        F.date_format(F.col("start_ts"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("start"),
+        iso_utc(F.col("start_ts")).alias("start"),
         *fields), {"ignoreNullFields": "false"})
     return calls.withColumn("call_text", rendered)
 

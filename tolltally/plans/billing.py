@@ -15,8 +15,8 @@ from tolltally.operators import calls as C
 from tolltally.operators import dedup, reports, routing
 from tolltally.operators.decoding import ticket_decode as decode_op
 from tolltally.operators.rating import rate_messages
-from tolltally.operators.rollups import rollup_rejects
-from tolltally.schemas import CALL_COLUMNS, STORED_CALL_COLUMNS, TICKET_FIELDS
+from tolltally.operators import rollups as R
+from tolltally.schemas import CALL_COLUMNS, STORED_CALL_COLUMNS
 from tolltally.session import new_workspace
 from tolltally.sources.tables import read_table
 
@@ -179,11 +179,11 @@ def caller_identity(spark: SparkSession, data_dir: str) -> DataFrame:
         "call_key", "identifier_type", "identifier")
 
 
-def rollup_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billable calls lacking a rollup's dimension, one error row per
     (call, rollup), appended to the errors table."""
     ws = new_workspace(spark, "rollup_rejects")
-    rej = rollup_rejects(C.billable_filter(stored_calls(spark, data_dir)))
+    rej = R.rollup_rejects(C.billable_filter(stored_calls(spark, data_dir)))
     write_errors(rej, f"{ws}/errors")
     return rej.select("call_key", "rollup", "reason", "message")
 

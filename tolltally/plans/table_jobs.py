@@ -19,11 +19,11 @@ from tolltally.operators.decoding import account_decode as account_decode_op
 from tolltally.operators.decoding import payload_text
 from tolltally.operators.numbering import number_rows
 from tolltally.operators.rating import rate_messages
-from tolltally.operators.routing import distinct_deliveries
 from tolltally.operators.tables import KeyedTable, delete_ranges
 from tolltally.plans.billing import stored_calls, write_calls
 from tolltally.plans.rollup_jobs import read_rollup, write_rollup
 from tolltally.session import new_workspace
+from tolltally.sources.connectors import round_robin_keys
 from tolltally.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -212,8 +212,8 @@ def publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     five partition keys in requests of one hundred lines."""
     lines = read_table(spark, data_dir, "drop_lines")
     numbered = number_rows(lines, ["file_name", "line_no"])
-    return numbered.select("n", F.concat(F.lit("record_"), (F.col("n") % 5).cast("string")).alias("partition_key"),
-                           F.floor(F.col("n") / 100).cast("long").alias("request_no"), "line")
+    return round_robin_keys(numbered, "n", keys=5, request_size=100).select(
+        "n", "partition_key", "request_no", "line")
 
 
 def sql_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +234,3 @@ def reference_data_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reference_key_check(read_table(spark, data_dir, "centers"), read_table(spark, data_dir, "tariffs"))
 
 
-def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct deliveries (used by callers that need one row per seq)."""
-    return distinct_deliveries(read_table(spark, data_dir, "messages"))
-
-
