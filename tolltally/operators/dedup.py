@@ -43,14 +43,16 @@ def history_dedup(keyed: DataFrame, history: DataFrame | None = None) -> DataFra
 
 
 def classify(rated: DataFrame, check_history: bool = True,
-             history: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
+             history: DataFrame | None = None, carry: Sequence[str] = (),
+             unique: bool = False) -> DataFrame:
     """One row per seq with its outcome.
 
     ``rated`` comes from :func:`tolltally.operators.rating.rate_messages`
     and may hold redelivered copies of a seq. ``outcome`` is the rating
     failure, else 'Call already exists' for a repeat (when checking
     history), else 'new' ('call' without the history check). ``carry``
-    names extra columns to keep.
+    names extra columns to keep. With ``unique`` the caller promises one
+    row per seq already, and the final per-seq deduplication is skipped.
     """
     cols = ["seq", "call_key", "reason", *carry]
     calls = rated.where(F.col("call_key").isNotNull()).select(*cols)
@@ -64,7 +66,7 @@ def classify(rated: DataFrame, check_history: bool = True,
     fails = (fails.withColumn("outcome", F.col("reason"))
                   .withColumn("first_seq", F.lit(None).cast("long")))
     both = calls.unionByName(fails)
-    return both.dropDuplicates(["seq"])
+    return both if unique else both.dropDuplicates(["seq"])
 
 
 def billing_reason(classified: DataFrame) -> DataFrame:

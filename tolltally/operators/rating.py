@@ -62,12 +62,38 @@ class ReferenceDataError(ValueError):
     """Raised when a reference table repeats a key."""
 
 
-def require_unique_reference(centers: DataFrame, tariffs: DataFrame) -> None:
+def reference_profile(centers: DataFrame, tariffs: DataFrame) -> dict[str, tuple[int, int]]:
+    """Rows and most copies of one key, per reference part, in one job.
+
+    Parts: 'centers', 'tariffs_own' (client rows), 'tariffs_default'
+    (NULL-client rows). Returns {part: (rows, max_copies)}.
+    """
+    keys = centers.select(F.lit("centers").alias("part"),
+                          F.col("collect_center_id").cast("string").alias("k"))
+    keys = keys.unionByName(tariffs.select(
+        F.when(F.col("client_id").isNull(), F.lit("tariffs_default")).otherwise(F.lit("tariffs_own")).alias("part"),
+        F.concat(F.coalesce(F.col("client_id").cast("string"), F.lit("default")), F.lit("|"),
+                 F.coalesce(F.col("prefix"), F.lit("null"))).alias("k")))
+    per_key = keys.groupBy("part", "k").agg(F.count(F.lit(1)).alias("n"))
+    rows = per_key.groupBy("part").agg(F.sum("n").alias("rows"), F.max("n").alias("most")).collect()
+    prof = {"centers": (0, 0), "tariffs_own": (0, 0), "tariffs_default": (0, 0)}
+    prof.update({r.part: (int(r.rows), int(r.most)) for r in rows})
+    return prof
+
+
+def require_unique_reference(centers: DataFrame, tariffs: DataFrame,
+                             profile: dict[str, tuple[int, int]] | None = None) -> None:
     """Stop before rating when a reference key repeats."""
+    profile = profile or reference_profile(centers, tariffs)
+    if all(most <= 1 for _, most in profile.values()):
+        return
     bad = reference_key_check(centers, tariffs).limit(20).collect()
-    if bad:
-        listed = ", ".join(f"{r.table_name}:{r.key_text} x{r.copies}" for r in bad)
-        raise ReferenceDataError(f"repeated reference keys would multiply calls: {listed}")
+    listed = ", ".join(f"{r.table_name}:{r.key_text} x{r.copies}" for r in bad)
+    raise ReferenceDataError(f"repeated reference keys would multiply calls: {listed}")
+
+
+def _maybe_broadcast(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def _renamed(df: DataFrame, prefix: str) -> DataFrame:
@@ -83,8 +109,9 @@ def rate_tickets(decoded: DataFrame, centers: DataFrame, tariffs: DataFrame,
     is malformed, 'Null Call' when no center matches, else NULL. Call
     columns are NULL on failed rows. Other input columns pass through.
     """
+    profile = reference_profile(centers, tariffs)
     if check_reference:
-        require_unique_reference(centers, tariffs)
+        require_unique_reference(centers, tariffs, profile)
     c = _renamed(centers.select("collect_center_id", "client_id", "company_id",
                                 "origin_center_id", "center_id"), "_c_")
     tcols = ["tariff_id", "client_id", "prefix", "supplier_id", "service_plan_id",
@@ -106,11 +133,12 @@ def rate_tickets(decoded: DataFrame, centers: DataFrame, tariffs: DataFrame,
               .withColumn("_center_key", F.when(F.col("_parsed"), F.col("_cc")))
               .withColumn("_prefix", F.substring(F.col("dialed_number"), 1, 2)))
 
-    j = parsed.join(sized_broadcast(c), F.col("_center_key") == F.col("_c_collect_center_id"), "left")
-    j = j.join(sized_broadcast(own),
+    j = parsed.join(_maybe_broadcast(c, profile["centers"][0]),
+                    F.col("_center_key") == F.col("_c_collect_center_id"), "left")
+    j = j.join(_maybe_broadcast(own, profile["tariffs_own"][0]),
                (F.col("_c_client_id") == F.col("_t1_client_id")) & (F.col("_prefix") == F.col("_t1_prefix")),
                "left")
-    j = j.join(sized_broadcast(dflt),
+    j = j.join(_maybe_broadcast(dflt, profile["tariffs_default"][0]),
                F.col("_c_collect_center_id").isNotNull() & (F.col("_prefix") == F.col("_t2_prefix")),
                "left")
 

@@ -15,12 +15,14 @@ TICKET, CACHE, UNKNOWN = "ticket", "cache", "unknown"
 
 
 def distinct_deliveries(messages: DataFrame) -> DataFrame:
-    """One row per delivery (``seq``); redelivered rows repeat every column.
+    """One row per delivery (``seq``).
 
-    A hash aggregate with a map-side partial step, so many copies of one
-    delivery collapse before the shuffle.
+    A redelivered row repeats every column of its first delivery, so a
+    plain ``distinct`` over the row is the same as keeping one row per
+    seq. It runs as a hash aggregate on the row with a map-side partial
+    step, so many copies of one delivery collapse before the shuffle.
     """
-    return messages.dropDuplicates(["seq"])
+    return messages.distinct()
 
 
 def message_kind(value: Column) -> Column:

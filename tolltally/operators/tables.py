@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tolltally.operators.ranges import inside_ranges, outside_ranges
-from tolltally.operators.rating import sized_broadcast
 from tolltally.session import checkpoint_root
+from tolltally.sources.sinks import write_by_day
 
 log = logging.getLogger(__name__)
 
@@ -119,27 +119,27 @@ def delete_ranges(spark: SparkSession, path: str, schema: T.StructType, requests
                   date_col: str = "call_date") -> int:
     """Delete rows of a day-partitioned table selected by any request.
 
-    Only day partitions holding a deleted row are rewritten; a day left
-    empty is overwritten with no rows. Returns and logs the number of
-    deleted rows.
+    Only day partitions holding a deleted row are read back and rewritten
+    (the day list is small: at most one entry per calendar day); a day left
+    empty is overwritten with no rows, so it is gone when read back.
+    Returns and logs the number of deleted rows.
     """
     checkpoint_root(spark)
     table = spark.read.schema(schema).parquet(path)
-    doomed = inside_ranges(table, requests, date_col)
-    counts = doomed.groupBy(date_col).agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    deleted = int(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    per_day = (inside_ranges(table.select("client_id", date_col), requests, date_col)
+               .groupBy(date_col).agg(F.count(F.lit(1)).alias("n")).collect())
+    deleted = sum(int(r.n) for r in per_day)
     log.info("deleting %d rows from %s", deleted, path)
     if deleted == 0:
         return 0
-    days = sized_broadcast(counts.select(date_col))
-    kept = outside_ranges(table.join(days, date_col, "left_semi"), requests, date_col)
+    days = [r[0] for r in per_day]
+    kept = outside_ranges(table.where(F.col(date_col).isin(days)), requests, date_col)
     kept = kept.select(*schema.fieldNames()).checkpoint()
-    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(date_col).parquet(path))
-    emptied = counts.select(date_col).join(kept.select(date_col).distinct(), date_col, "left_anti")
+    kept_days = {r[0] for r in kept.select(date_col).distinct().collect()}
+    write_by_day(kept, path, date_col)
     data_cols = [f for f in schema.fields if f.name != date_col]
     empty = spark.createDataFrame([], T.StructType(data_cols))
-    for row in emptied.toLocalIterator():
-        day = row[0]
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={day.isoformat()}")
+    for day in days:
+        if day not in kept_days:
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={day.isoformat()}")
     return deleted

@@ -18,6 +18,7 @@ from tolltally.operators.rating import rate_messages
 from tolltally.operators import rollups as R
 from tolltally.schemas import CALL_COLUMNS, STORED_CALL_COLUMNS
 from tolltally.session import new_workspace
+from tolltally.sources.sinks import write_by_day
 from tolltally.sources.tables import read_table
 
 RATE_COLUMNS = ["seq", "reason", *CALL_COLUMNS]
@@ -33,15 +34,19 @@ def _reference(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def rated_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed row decoded, rated and keyed (redelivered copies kept)."""
+    """Every delivery with a value, decoded, rated and keyed: one row per seq."""
     centers, tariffs = _reference(spark, data_dir)
-    msgs = _feed(spark, data_dir).where(F.col("value").isNotNull()).select("seq", "value", "ingest_ts")
+    msgs = routing.distinct_deliveries(
+        _feed(spark, data_dir).where(F.col("value").isNotNull()).select("seq", "value", "ingest_ts"))
     return rate_messages(msgs, centers, tariffs)
 
 
 def ledger(rated: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """One row per delivery: outcome, final reason, key and call columns."""
-    c = dedup.classify(rated, history=history, carry=("ingest_ts", "message", *CALL_COLUMNS))
+    """One row per delivery: outcome, final reason, key and call columns.
+
+    ``rated`` must hold one row per seq (as :func:`rated_feed` does).
+    """
+    c = dedup.classify(rated, history=history, carry=("ingest_ts", "message", *CALL_COLUMNS), unique=True)
     return dedup.billing_reason(c)
 
 
@@ -52,8 +57,7 @@ def write_errors(errors: DataFrame, path: str) -> None:
 
 def write_calls(calls: DataFrame, path: str) -> None:
     """Write stored calls partitioned by call day, with their text form."""
-    (C.call_text(calls).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("call_date").parquet(path))
+    write_by_day(C.call_text(calls), path)
 
 
 # ---------------------------------------------------------------- routing
@@ -110,25 +114,25 @@ def rate_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """(seq, call_key) of every rated call delivery."""
     r = rated_feed(spark, data_dir)
-    return r.where(F.col("call_key").isNotNull()).select("seq", "call_key").distinct()
+    return r.where(F.col("call_key").isNotNull()).select("seq", "call_key")
 
 
 def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated call delivery labelled new (lowest seq of its key) or not."""
     r = rated_feed(spark, data_dir).where(F.col("call_key").isNotNull()).select("seq", "call_key")
-    return dedup.history_dedup(r).select("seq", "call_key", "is_new", "first_seq").distinct()
+    return dedup.history_dedup(r).select("seq", "call_key", "is_new", "first_seq")
 
 
 def classify_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery labelled 'new' or with the first error that applies."""
-    c = dedup.classify(rated_feed(spark, data_dir))
+    c = dedup.classify(rated_feed(spark, data_dir), unique=True)
     key = F.when(F.col("outcome").isin(dedup.NEW, "Call already exists"), F.col("call_key"))
     return c.select("seq", "outcome", key.alias("call_key"))
 
 
 def classify_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery labelled 'call' or a decoding error, repeats not checked."""
-    c = dedup.classify(rated_feed(spark, data_dir), check_history=False)
+    c = dedup.classify(rated_feed(spark, data_dir), check_history=False, unique=True)
     return c.select("seq", "outcome", "call_key")
 
 
@@ -182,8 +186,9 @@ def caller_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billable calls lacking a rollup's dimension, one error row per
     (call, rollup), appended to the errors table."""
+    from tolltally.plans.rollup_jobs import rejected_calls
     ws = new_workspace(spark, "rollup_rejects")
-    rej = R.rollup_rejects(C.billable_filter(stored_calls(spark, data_dir)))
+    rej = rejected_calls(spark, data_dir).checkpoint()
     write_errors(rej, f"{ws}/errors")
     return rej.select("call_key", "rollup", "reason", "message")
 
@@ -192,17 +197,18 @@ def batch_call_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill the whole feed in one batch: archive raw messages, write calls
     and errors, and return (seq, call_key, reason) per delivery.
 
-    The per-delivery ledger is written once; calls, errors and the result
-    are read from it. The output folders are overwritten, so running the
-    job again on the same input changes no table.
+    Deliveries are decoded and rated once into a ledger table; calls,
+    errors and the result are derived from the written ledger, reading only
+    the columns each needs. The output folders are overwritten, so running
+    the job again on the same input changes no table.
     """
     from tolltally.operators.archive import archive_rows
     ws = new_workspace(spark, "batch_call_billing")
     feed = _feed(spark, data_dir)
     archive_rows(feed, skip_empty=False).write.mode("overwrite").parquet(f"{ws}/raw_messages")
-    led_path = f"{ws}/ledger"
-    ledger(rated_feed(spark, data_dir)).write.mode("overwrite").parquet(led_path)
-    led = spark.read.parquet(led_path)
+    rated_path = f"{ws}/ledger"
+    rated_feed(spark, data_dir).drop("value").write.mode("overwrite").parquet(rated_path)
+    led = ledger(spark.read.parquet(rated_path))
     new_calls = led.where(F.col("outcome") == dedup.NEW).select(*STORED_CALL_COLUMNS, "ingest_ts")
     write_calls(new_calls, f"{ws}/calls")
     (led.where(F.col("reason").isNotNull())
@@ -215,7 +221,7 @@ def batch_call_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct deliveries per UTC arrival day and billing outcome."""
-    c = dedup.classify(rated_feed(spark, data_dir), carry=("ingest_ts",))
+    c = dedup.classify(rated_feed(spark, data_dir), carry=("ingest_ts",), unique=True)
     return reports.outcome_counts(c)
 
 

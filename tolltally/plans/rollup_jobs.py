@@ -20,6 +20,7 @@ from tolltally.operators import rollups as R
 from tolltally.operators.tables import delete_ranges
 from tolltally.plans.billing import rated_feed, stored_calls, write_errors
 from tolltally.session import new_workspace
+from tolltally.sources.sinks import write_by_day
 from tolltally.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -27,9 +28,39 @@ log = logging.getLogger(__name__)
 ROLLUP_ALL_COLUMNS = ["rollup", "rollup_key", "duration", "cost", "quantity"]
 
 
+# Call columns the rollups read.
+ROLLUP_INPUT_COLUMNS = [
+    "call_key", "client_id", "call_date", "status_id", "origin_center_id", "center_id",
+    "supplier_id", "service_plan_id", "cobilling", "default_contract", "duration", "cost",
+    "extension", "password", "route_out", "trunk_out",
+]
+
+
 def billable_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored calls with status 1."""
-    return C.billable_filter(stored_calls(spark, data_dir))
+    """Billable calls, one row per call key, with the columns rollups read.
+
+    Every call column is a function of the call key's parts (the key holds
+    the collect center, dialed number, duration and start), so all
+    deliveries of a key carry equal call columns and a plain ``distinct``
+    over them yields the stored call. It runs as a hash aggregate with a
+    map-side partial step, cheaper than picking the lowest-seq row.
+    """
+    r = rated_feed(spark, data_dir).where(F.col("call_key").isNotNull())
+    return C.billable_filter(r).select(*ROLLUP_INPUT_COLUMNS).distinct()
+
+
+def rejected_calls(spark: SparkSession, data_dir: str, specs=R.ROLLUPS) -> DataFrame:
+    """Error rows for billable calls lacking a rollup's required value.
+
+    Only calls failing some rollup's requirement are stored (lowest seq per
+    key, with the raw ticket), so the wide aggregate touches few rows.
+    """
+    r = C.billable_filter(rated_feed(spark, data_dir).where(F.col("call_key").isNotNull()))
+    lacking = F.lit(False)
+    for spec in specs:
+        for c in spec.required:
+            lacking = lacking | F.col(c).isNull()
+    return R.rollup_rejects(C.store_calls(r.where(lacking)), specs)
 
 
 def _columns(spec: R.RollupSpec) -> list[str]:
@@ -38,8 +69,7 @@ def _columns(spec: R.RollupSpec) -> list[str]:
 
 def write_rollup(rollup: DataFrame, spec: R.RollupSpec, path: str) -> None:
     """Store a rollup partitioned by call day (replacing the days present)."""
-    (rollup.select(*_columns(spec)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("call_date").parquet(path))
+    write_by_day(rollup.select(*_columns(spec)), path)
 
 
 def read_rollup(spark: SparkSession, spec: R.RollupSpec, path: str) -> DataFrame:
@@ -49,7 +79,7 @@ def read_rollup(spark: SparkSession, spec: R.RollupSpec, path: str) -> DataFrame
 def _stored_rollup(spark: SparkSession, data_dir: str, spec: R.RollupSpec, job: str) -> DataFrame:
     ws = new_workspace(spark, job)
     billable = billable_calls(spark, data_dir)
-    write_errors(R.rollup_rejects(billable, [spec]), f"{ws}/errors")
+    write_errors(rejected_calls(spark, data_dir, [spec]), f"{ws}/errors")
     write_rollup(R.compute_rollup(billable, spec), spec, f"{ws}/rollup_{spec.name}")
     return read_rollup(spark, spec, f"{ws}/rollup_{spec.name}")
 
@@ -92,7 +122,7 @@ def rollup_all(spark: SparkSession, data_dir: str) -> DataFrame:
     own table, rejected calls sent to errors; returned in the shared shape."""
     ws = new_workspace(spark, "rollup_all")
     billable = billable_calls(spark, data_dir).checkpoint()
-    write_errors(R.rollup_rejects(billable), f"{ws}/errors")
+    write_errors(rejected_calls(spark, data_dir), f"{ws}/errors")
     out = None
     for spec in R.ROLLUPS:
         path = f"{ws}/rollup_{spec.name}"

@@ -30,3 +30,14 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | tuple
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def write_by_day(df: DataFrame, path: str, day_col: str = "call_date", mode: str = "overwrite") -> None:
+    """Write a table partitioned by day, replacing only the days present.
+
+    A ``rebalance`` by day before the write lets adaptive execution give
+    each day about one file: a large day is split across tasks and small
+    days are merged, instead of every task writing a small file per day.
+    """
+    (df.hint("rebalance", day_col).write.mode(mode)
+       .option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path))

@@ -17,13 +17,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the feed; their scans are spread over the cluster.
+GROWING_TABLES = ("messages", "payloads", "drop_lines")
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it came out in fewer partitions.
+
+    A large input already splits into many file splits and is returned as
+    is; a small one packed in a single row group would otherwise be decoded
+    by one task while the rest of the cluster idles.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of ``data_dir`` (declared schema when known)."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return balanced(df) if name in GROWING_TABLES else df
 
 
 def single_path_glob(path: str) -> str:

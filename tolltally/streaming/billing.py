@@ -27,6 +27,8 @@ from tolltally.operators.archive import archive_delta, archive_rows
 from tolltally.operators.calls import billable_filter
 from tolltally.operators.rating import rate_messages, sized_broadcast
 from tolltally.schemas import CALL_COLUMNS, ERRORS_SCHEMA
+from tolltally.sources.sinks import write_by_day
+from tolltally.sources.tables import balanced
 from tolltally.streaming.store import BillingStore
 
 Hook = Callable[[str, int], None]
@@ -77,14 +79,18 @@ class BillingBatch:
         spark = batch.sparkSession
         store = self.store
         load = load_id_for(batch, batch_id)
-        msgs = batch.where(F.col("value").isNotNull()).select("seq", "value", "ingest_ts")
+        msgs = balanced(batch.where(F.col("value").isNotNull()).select("seq", "value", "ingest_ts")).distinct()
 
         if self.archive:
             write_archive_delta(store, msgs, load, self.skip_empty_archive)
             self._wrote("raw_messages", batch_id)
 
         rated = rate_messages(msgs, self.centers, self.tariffs, check_reference=False)
-        rated = rated.withColumnRenamed("reason", "rate_reason").withColumn("reason", F.col("rate_reason"))
+        rated = rated.withColumnRenamed("reason", "rate_reason").drop("value")
+        rated.write.mode("overwrite").parquet(store.load_path("ledger", load))
+        self._wrote("ledger", batch_id)
+        rated = spark.read.parquet(store.load_path("ledger", load)).withColumn("reason", F.col("rate_reason"))
+
         hist = store.read(spark, "calls", exclude_load=load)
         hist_keys = None
         if hist is not None:
@@ -92,16 +98,12 @@ class BillingBatch:
                                    .select("call_date").distinct(), 100_000)
             hist_keys = hist.join(days, "call_date", "left_semi").select("call_key", "seq")
         classified = dedup.classify(rated, history=hist_keys,
-                                    carry=("rate_reason", "ingest_ts", "message", *CALL_COLUMNS))
-        ledger = dedup.billing_reason(classified)
-        ledger.write.mode("overwrite").parquet(store.load_path("ledger", load))
-        self._wrote("ledger", batch_id)
-        led = spark.read.parquet(store.load_path("ledger", load))
+                                    carry=("rate_reason", "ingest_ts", "message", *CALL_COLUMNS), unique=True)
+        led = dedup.billing_reason(classified)
 
         new_calls = led.where(F.col("outcome") == dedup.NEW).select(
             "call_key", "seq", "message", *CALL_COLUMNS, "ingest_ts")
-        (new_calls.write.mode("overwrite").partitionBy("call_date")
-            .parquet(store.load_path("calls", load)))
+        write_by_day(new_calls, store.load_path("calls", load))
         self._wrote("calls", batch_id)
 
         counted = new_calls
@@ -136,7 +138,7 @@ class ArchiveBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        write_archive_delta(self.store, batch, load_id_for(batch, batch_id), self.skip_empty,
+        write_archive_delta(self.store, balanced(batch), load_id_for(batch, batch_id), self.skip_empty,
                             self.value_col, self.ts_col)
 
 
@@ -149,4 +151,4 @@ class CacheBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from tolltally.operators.cache import cache_entries, cache_upsert
         load = load_id_for(batch, batch_id)
-        cache_upsert(cache_entries(batch)).write.mode("overwrite").parquet(self.store.load_path("cache", load))
+        cache_upsert(cache_entries(balanced(batch))).write.mode("overwrite").parquet(self.store.load_path("cache", load))
