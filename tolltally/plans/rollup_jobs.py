@@ -19,6 +19,8 @@ from tolltally.operators import ranges, reports
 from tolltally.operators import rollups as R
 from tolltally.operators.tables import delete_ranges
 from tolltally.plans.billing import rated_feed, stored_calls, write_errors
+from tolltally.plans.concurrent import run_all
+from tolltally.schemas import CALL_COLUMNS
 from tolltally.session import new_workspace
 from tolltally.sources.sinks import write_by_day
 from tolltally.sources.tables import read_table
@@ -36,8 +38,14 @@ ROLLUP_INPUT_COLUMNS = [
 ]
 
 
-def billable_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Billable calls, one row per call key, with the columns rollups read.
+def billable_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries rated as billable calls (status 1), one row per seq."""
+    r = rated_feed(spark, data_dir).where(F.col("call_key").isNotNull())
+    return C.billable_filter(r).select("call_key", "seq", "message", "ingest_ts", *CALL_COLUMNS)
+
+
+def unique_billable(deliveries: DataFrame) -> DataFrame:
+    """One row per call key, with the columns rollups read.
 
     Every call column is a function of the call key's parts (the key holds
     the collect center, dialed number, duration and start), so all
@@ -45,22 +53,30 @@ def billable_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     over them yields the stored call. It runs as a hash aggregate with a
     map-side partial step, cheaper than picking the lowest-seq row.
     """
-    r = rated_feed(spark, data_dir).where(F.col("call_key").isNotNull())
-    return C.billable_filter(r).select(*ROLLUP_INPUT_COLUMNS).distinct()
+    return deliveries.select(*ROLLUP_INPUT_COLUMNS).distinct()
 
 
-def rejected_calls(spark: SparkSession, data_dir: str, specs=R.ROLLUPS) -> DataFrame:
+def billable_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable stored calls with the columns rollups read."""
+    return unique_billable(billable_deliveries(spark, data_dir))
+
+
+def rejects_of(deliveries: DataFrame, specs=R.ROLLUPS) -> DataFrame:
     """Error rows for billable calls lacking a rollup's required value.
 
     Only calls failing some rollup's requirement are stored (lowest seq per
     key, with the raw ticket), so the wide aggregate touches few rows.
     """
-    r = C.billable_filter(rated_feed(spark, data_dir).where(F.col("call_key").isNotNull()))
     lacking = F.lit(False)
     for spec in specs:
         for c in spec.required:
             lacking = lacking | F.col(c).isNull()
-    return R.rollup_rejects(C.store_calls(r.where(lacking)), specs)
+    return R.rollup_rejects(C.store_calls(deliveries.where(lacking)), specs)
+
+
+def rejected_calls(spark: SparkSession, data_dir: str, specs=R.ROLLUPS) -> DataFrame:
+    """Rollup error rows over the feed's billable calls."""
+    return rejects_of(billable_deliveries(spark, data_dir), specs)
 
 
 def _columns(spec: R.RollupSpec) -> list[str]:
@@ -78,9 +94,10 @@ def read_rollup(spark: SparkSession, spec: R.RollupSpec, path: str) -> DataFrame
 
 def _stored_rollup(spark: SparkSession, data_dir: str, spec: R.RollupSpec, job: str) -> DataFrame:
     ws = new_workspace(spark, job)
-    billable = billable_calls(spark, data_dir)
-    write_errors(rejected_calls(spark, data_dir, [spec]), f"{ws}/errors")
-    write_rollup(R.compute_rollup(billable, spec), spec, f"{ws}/rollup_{spec.name}")
+    deliveries = billable_deliveries(spark, data_dir).checkpoint()
+    run_all([lambda: write_errors(rejects_of(deliveries, [spec]), f"{ws}/errors"),
+             lambda: write_rollup(R.compute_rollup(unique_billable(deliveries), spec), spec,
+                                  f"{ws}/rollup_{spec.name}")])
     return read_rollup(spark, spec, f"{ws}/rollup_{spec.name}")
 
 
@@ -119,22 +136,30 @@ def daily_client_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five rollups over one input of billable calls, each stored in its
-    own table, rejected calls sent to errors; returned in the shared shape."""
+    own table, rejected calls sent to errors; returned in the shared shape.
+
+    The billable deliveries are rated once and checkpointed; the six table
+    writes then run as concurrent jobs over that input.
+    """
     ws = new_workspace(spark, "rollup_all")
-    billable = billable_calls(spark, data_dir).checkpoint()
-    write_errors(rejected_calls(spark, data_dir), f"{ws}/errors")
+    deliveries = billable_deliveries(spark, data_dir).checkpoint()
+    billable = unique_billable(deliveries)
+    paths = {spec.name: f"{ws}/rollup_{spec.name}" for spec in R.ROLLUPS}
+    actions = [lambda: write_errors(rejects_of(deliveries), f"{ws}/errors")]
+    for spec in R.ROLLUPS:
+        actions.append(lambda spec=spec: write_rollup(R.compute_rollup(billable, spec), spec, paths[spec.name]))
+    run_all(actions)
     out = None
     for spec in R.ROLLUPS:
-        path = f"{ws}/rollup_{spec.name}"
-        write_rollup(R.compute_rollup(billable, spec), spec, path)
-        s = R.standard_form(read_rollup(spark, spec, path), spec).select(*ROLLUP_ALL_COLUMNS)
+        s = R.standard_form(read_rollup(spark, spec, paths[spec.name]), spec).select(*ROLLUP_ALL_COLUMNS)
         out = s if out is None else out.unionByName(s)
     return out
 
 
 def rollup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text key of every rollup row."""
-    return R.all_rollups(billable_calls(spark, data_dir)).select("rollup", "rollup_key")
+    billable = billable_calls(spark, data_dir).checkpoint()
+    return R.all_rollups(billable).select("rollup", "rollup_key")
 
 
 def rollup_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +170,7 @@ def rollup_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_json_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the five rollups as compact JSON."""
-    return R.all_rollups_json(billable_calls(spark, data_dir))
+    return R.all_rollups_json(billable_calls(spark, data_dir).checkpoint())
 
 
 ROUTE_TRUNK_OUT = R.custom_rollup_spec("route_trunk_out", ("route_out", "trunk_out"))
@@ -187,22 +212,28 @@ def rollup_remove(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _purge(spark: SparkSession, data_dir: str, ws: str, with_calls: bool) -> dict[str, str]:
-    """Store calls and rollups, then delete every requested range from each."""
+    """Store calls and rollups, then delete every requested range from each.
+
+    Stored calls are computed once and checkpointed; the table writes, and
+    then the deletes, run as concurrent jobs (each table is separate).
+    """
     from tolltally.plans.billing import write_calls
     requests = _delete_requests(spark, data_dir)
     calls = stored_calls(spark, data_dir).checkpoint()
     billable = C.billable_filter(calls)
-    paths = {}
+    paths = {spec.name: f"{ws}/rollup_{spec.name}" for spec in R.ROLLUPS}
+    actions = [lambda spec=spec: write_rollup(R.compute_rollup(billable, spec), spec, paths[spec.name])
+               for spec in R.ROLLUPS]
     if with_calls:
         paths["calls"] = f"{ws}/calls"
-        write_calls(calls, paths["calls"])
-    for spec in R.ROLLUPS:
-        paths[spec.name] = f"{ws}/rollup_{spec.name}"
-        write_rollup(R.compute_rollup(billable, spec), spec, paths[spec.name])
-    for name, path in paths.items():
-        schema = spark.read.parquet(path).schema
-        n = delete_ranges(spark, path, schema, requests)
+        actions.append(lambda: write_calls(calls, paths["calls"]))
+    run_all(actions)
+
+    def purge(name: str, path: str) -> None:
+        n = delete_ranges(spark, path, spark.read.parquet(path).schema, requests)
         log.info("purged %d rows from %s", n, name)
+
+    run_all([lambda name=name, path=path: purge(name, path) for name, path in paths.items()])
     return paths
 
 
