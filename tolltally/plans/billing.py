@@ -17,6 +17,7 @@ from tolltally.operators.decoding import ticket_decode as decode_op
 from tolltally.operators.rating import rate_messages
 from tolltally.operators import rollups as R
 from tolltally.schemas import CALL_COLUMNS, STORED_CALL_COLUMNS
+from tolltally.plans.concurrent import run_all
 from tolltally.session import new_workspace
 from tolltally.sources.sinks import write_by_day
 from tolltally.sources.tables import read_table
@@ -41,6 +42,13 @@ def rated_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_messages(msgs, centers, tariffs)
 
 
+def rated_columns(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """(seq, call_key, reason) of every rated delivery plus ``extra``
+    columns, checkpointed so the classification branches read it once
+    instead of decoding and rating the feed again for each branch."""
+    return rated_feed(spark, data_dir).select("seq", "call_key", "reason", *extra).checkpoint()
+
+
 def ledger(rated: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """One row per delivery: outcome, final reason, key and call columns.
 
@@ -119,20 +127,20 @@ def call_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated call delivery labelled new (lowest seq of its key) or not."""
-    r = rated_feed(spark, data_dir).where(F.col("call_key").isNotNull()).select("seq", "call_key")
+    r = rated_columns(spark, data_dir).where(F.col("call_key").isNotNull()).select("seq", "call_key")
     return dedup.history_dedup(r).select("seq", "call_key", "is_new", "first_seq")
 
 
 def classify_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery labelled 'new' or with the first error that applies."""
-    c = dedup.classify(rated_feed(spark, data_dir), unique=True)
+    c = dedup.classify(rated_columns(spark, data_dir), unique=True)
     key = F.when(F.col("outcome").isin(dedup.NEW, "Call already exists"), F.col("call_key"))
     return c.select("seq", "outcome", key.alias("call_key"))
 
 
 def classify_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery labelled 'call' or a decoding error, repeats not checked."""
-    c = dedup.classify(rated_feed(spark, data_dir), check_history=False, unique=True)
+    c = dedup.classify(rated_columns(spark, data_dir), check_history=False, unique=True)
     return c.select("seq", "outcome", "call_key")
 
 
@@ -162,7 +170,7 @@ def error_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every failed delivery and every unreadable-status call to the
     errors table and read it back."""
     ws = new_workspace(spark, "error_table_build")
-    led = ledger(rated_feed(spark, data_dir))
+    led = ledger(rated_feed(spark, data_dir).checkpoint())
     errors = led.where(F.col("reason").isNotNull()).select(
         "seq", F.col("ingest_ts").alias("error_ts"), "reason", "message")
     write_errors(errors, f"{ws}/errors")
@@ -205,15 +213,17 @@ def batch_call_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     from tolltally.operators.archive import archive_rows
     ws = new_workspace(spark, "batch_call_billing")
     feed = _feed(spark, data_dir)
-    archive_rows(feed, skip_empty=False).write.mode("overwrite").parquet(f"{ws}/raw_messages")
     rated_path = f"{ws}/ledger"
-    rated_feed(spark, data_dir).drop("value").write.mode("overwrite").parquet(rated_path)
+    run_all([
+        lambda: archive_rows(feed, skip_empty=False).write.mode("overwrite").parquet(f"{ws}/raw_messages"),
+        lambda: rated_feed(spark, data_dir).drop("value").write.mode("overwrite").parquet(rated_path),
+    ])
     led = ledger(spark.read.parquet(rated_path))
     new_calls = led.where(F.col("outcome") == dedup.NEW).select(*STORED_CALL_COLUMNS, "ingest_ts")
-    write_calls(new_calls, f"{ws}/calls")
-    (led.where(F.col("reason").isNotNull())
-        .select("seq", F.col("ingest_ts").alias("error_ts"), "reason", "message")
-        .write.mode("overwrite").parquet(f"{ws}/errors"))
+    errors = (led.where(F.col("reason").isNotNull())
+              .select("seq", F.col("ingest_ts").alias("error_ts"), "reason", "message"))
+    run_all([lambda: write_calls(new_calls, f"{ws}/calls"),
+             lambda: errors.write.mode("overwrite").parquet(f"{ws}/errors")])
     return led.select("seq", "call_key", "reason")
 
 
@@ -221,7 +231,7 @@ def batch_call_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct deliveries per UTC arrival day and billing outcome."""
-    c = dedup.classify(rated_feed(spark, data_dir), carry=("ingest_ts",), unique=True)
+    c = dedup.classify(rated_columns(spark, data_dir, "ingest_ts"), carry=("ingest_ts",), unique=True)
     return reports.outcome_counts(c)
 
 

@@ -25,7 +25,8 @@ from tolltally.operators import dedup
 from tolltally.operators import rollups as R
 from tolltally.operators.archive import archive_delta, archive_rows
 from tolltally.operators.calls import billable_filter
-from tolltally.operators.rating import rate_messages, sized_broadcast
+from tolltally.operators.rating import rate_messages
+from tolltally.plans.concurrent import run_all
 from tolltally.schemas import CALL_COLUMNS, ERRORS_SCHEMA
 from tolltally.sources.sinks import write_by_day
 from tolltally.sources.tables import balanced
@@ -94,9 +95,11 @@ class BillingBatch:
         hist = store.read(spark, "calls", exclude_load=load)
         hist_keys = None
         if hist is not None:
-            days = sized_broadcast(rated.where(F.col("call_date").isNotNull())
-                                   .select("call_date").distinct(), 100_000)
-            hist_keys = hist.join(days, "call_date", "left_semi").select("call_key", "seq")
+            # The batch's call days: at most one per calendar day, so a short
+            # list; as literals they prune history to those day folders.
+            days = [r[0] for r in rated.where(F.col("call_date").isNotNull())
+                    .select("call_date").distinct().collect()]
+            hist_keys = hist.where(F.col("call_date").isin(days)).select("call_key", "seq")
         classified = dedup.classify(rated, history=hist_keys,
                                     carry=("rate_reason", "ingest_ts", "message", *CALL_COLUMNS), unique=True)
         led = dedup.billing_reason(classified)
@@ -115,14 +118,17 @@ class BillingBatch:
         if self.rollups:
             rejects = R.rollup_rejects(billable, self.rollups).select(*ERRORS_SCHEMA.fieldNames())
             errors = errors.unionByName(rejects)
-        errors.write.mode("overwrite").parquet(store.load_path("errors", load))
-        self._wrote("errors", batch_id)
+        def write_errors() -> None:
+            errors.write.mode("overwrite").parquet(store.load_path("errors", load))
+            self._wrote("errors", batch_id)
 
-        for spec in self.rollups:
+        def write_rollup(spec: R.RollupSpec) -> None:
             (R.compute_rollup(billable, spec).write.mode("overwrite")
                 .parquet(store.load_path(f"rollup_{spec.name}", load)))
             self._wrote(f"rollup_{spec.name}", batch_id)
 
+        run_all([write_errors, *[lambda spec=spec: write_rollup(spec) for spec in self.rollups]])
+
 
 class ArchiveBatch:
     """``foreachBatch`` handler appending a batch's new texts to the archive.
