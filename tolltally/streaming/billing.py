@@ -82,14 +82,18 @@ class BillingBatch:
         load = load_id_for(batch, batch_id)
         msgs = balanced(batch.where(F.col("value").isNotNull()).select("seq", "value", "ingest_ts")).distinct()
 
-        if self.archive:
+        rated = rate_messages(msgs, self.centers, self.tariffs, check_reference=False)
+        rated = rated.withColumnRenamed("reason", "rate_reason").drop("value")
+
+        def write_archive() -> None:
             write_archive_delta(store, msgs, load, self.skip_empty_archive)
             self._wrote("raw_messages", batch_id)
 
-        rated = rate_messages(msgs, self.centers, self.tariffs, check_reference=False)
-        rated = rated.withColumnRenamed("reason", "rate_reason").drop("value")
-        rated.write.mode("overwrite").parquet(store.load_path("ledger", load))
-        self._wrote("ledger", batch_id)
+        def write_ledger() -> None:
+            rated.write.mode("overwrite").parquet(store.load_path("ledger", load))
+            self._wrote("ledger", batch_id)
+
+        run_all([write_archive, write_ledger] if self.archive else [write_ledger])
         rated = spark.read.parquet(store.load_path("ledger", load)).withColumn("reason", F.col("rate_reason"))
 
         hist = store.read(spark, "calls", exclude_load=load)
@@ -102,7 +106,7 @@ class BillingBatch:
             hist_keys = hist.where(F.col("call_date").isin(days)).select("call_key", "seq")
         classified = dedup.classify(rated, history=hist_keys,
                                     carry=("rate_reason", "ingest_ts", "message", *CALL_COLUMNS), unique=True)
-        led = dedup.billing_reason(classified)
+        led = dedup.billing_reason(classified).checkpoint()
 
         new_calls = led.where(F.col("outcome") == dedup.NEW).select(
             "call_key", "seq", "message", *CALL_COLUMNS, "ingest_ts")
