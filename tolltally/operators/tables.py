@@ -62,23 +62,42 @@ def key_exists(keys: DataFrame, table: DataFrame, on: Sequence[str] | str) -> Da
     return keys.join(table.select(*([on] if isinstance(on, str) else on)).distinct(), on, "left_semi")
 
 
+BUCKET = "key_bucket"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A declared keyed table stored as Parquet at ``path``.
 
-    ``order`` names the column that orders writes; ``partition_by`` names
-    a day column when the table is partitioned by day.
+    ``order`` names the column that orders writes. A table without a day
+    partition is split into ``buckets`` folders by a hash of its key, so an
+    upsert reads and rewrites only the buckets its writes touch; a table
+    partitioned by day (``partition_by``) is rewritten whole, since a key's
+    row may move between days.
     """
     path: str
     schema: T.StructType
     keys: tuple[str, ...]
     order: str
     partition_by: tuple[str, ...] = ()
+    buckets: int = 16
+
+    @property
+    def bucketed(self) -> bool:
+        return not self.partition_by and self.buckets > 0
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _stored_schema(self) -> T.StructType:
+        if self.bucketed:
+            return T.StructType(self.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+        return self.schema
 
     def create_if_missing(self, spark: SparkSession) -> None:
         """Create the table empty when no folder is there yet."""
         try:
-            spark.read.schema(self.schema).parquet(self.path).limit(0).collect()
+            spark.read.schema(self._stored_schema()).parquet(self.path).limit(0).collect()
         except Exception:
             w = spark.createDataFrame([], self.schema).write.mode("ignore")
             if self.partition_by:
@@ -86,23 +105,34 @@ class KeyedTable:
             w.parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path)
+        return spark.read.schema(self._stored_schema()).parquet(self.path).select(*self.schema.fieldNames())
 
     def upsert(self, spark: SparkSession, writes: DataFrame) -> DataFrame:
         """Merge writes into the table and store the result.
 
-        The merged state is checkpointed before it replaces the files it
-        was read from. Returns the stored table.
+        The merged rows are checkpointed before they replace the files they
+        were read from. Returns the stored table.
         """
         checkpoint_root(spark)
         self.create_if_missing(spark)
-        merged = keyed_upsert(self.read(spark), writes.select(*self.schema.fieldNames()),
-                              self.keys, self.order)
-        merged = merged.select(*self.schema.fieldNames()).checkpoint()
-        w = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if self.partition_by:
-            w = w.partitionBy(*self.partition_by)
-        w.parquet(self.path)
+        cols = self.schema.fieldNames()
+        writes = writes.select(*cols)
+        stored = spark.read.schema(self._stored_schema()).parquet(self.path)
+        if not self.bucketed:
+            merged = keyed_upsert(stored.select(*cols), writes, self.keys, self.order)
+            merged = merged.select(*cols).checkpoint()
+            w = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            if self.partition_by:
+                w = w.partitionBy(*self.partition_by)
+            w.parquet(self.path)
+            return self.read(spark)
+        writes = writes.withColumn(BUCKET, self._bucket())
+        touched = [r[0] for r in writes.select(BUCKET).distinct().collect()]
+        existing = stored.where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
+        merged = keyed_upsert(existing, writes, self.keys, self.order)
+        merged = merged.withColumn(BUCKET, self._bucket()).select(*cols, BUCKET).checkpoint()
+        (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(BUCKET).parquet(self.path))
         return self.read(spark)
 
     def lookup(self, spark: SparkSession, keys: DataFrame) -> DataFrame:
