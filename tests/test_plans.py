@@ -1,12 +1,18 @@
 """Physical plans: no Python evaluation, broadcast rating, pruned scans."""
 
+import contextlib
+import io
+
 from tests.conftest import sf_dir
 from tolltally.plans import billing, rollup_jobs
 from tolltally.plans.table_jobs import ticket_range_scan
 
 
 def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_rating_has_no_python_and_broadcasts(spark):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tolltally.operators.rating import sized_broadcast
 from tolltally.operators.routing import route_cache
 from tolltally.schemas import CACHE_TAG
 
@@ -49,7 +50,7 @@ def center_lookup(centers: DataFrame, cache: DataFrame, key_prefix: str = "cente
                             F.concat(F.lit(key_prefix), F.col("collect_center_id").cast("string"))
                             .alias("lookup_key"))
     hits = cache.select(F.col("key").alias("lookup_key"), "json").join(
-        F.broadcast(wanted.select("lookup_key")), "lookup_key", "left_semi")
+        sized_broadcast(wanted.select("lookup_key")), "lookup_key", "left_semi")
     return (wanted.join(hits.withColumn("_hit", F.lit(True)), "lookup_key", "left")
             .select("collect_center_id", "lookup_key",
                     F.coalesce(F.col("_hit"), F.lit(False)).alias("found"), "json"))
