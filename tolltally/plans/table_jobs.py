@@ -18,10 +18,9 @@ from tolltally.operators.archive import archive_delta, archive_rows, read_archiv
 from tolltally.operators.decoding import account_decode as account_decode_op
 from tolltally.operators.decoding import payload_text
 from tolltally.operators.numbering import number_rows
-from tolltally.operators.rating import rate_messages
 from tolltally.operators.tables import KeyedTable, delete_ranges
 from tolltally.plans.billing import stored_calls, write_calls
-from tolltally.plans.rollup_jobs import read_rollup, write_rollup
+from tolltally.plans.rollup_jobs import write_rollup
 from tolltally.session import new_workspace
 from tolltally.sources.connectors import round_robin_keys
 from tolltally.sources.tables import read_table
@@ -165,44 +164,25 @@ def range_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerate_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-price the stored tickets of each rerate request's client and day
-    range with the current tariffs, replace that range in the calls table
-    and rebuild it in all five rollups.
+    """Store the feed's calls and rollups, then re-price the stored tickets
+    of each rerate request's client and day range with the current tariffs,
+    replacing that range in the calls table and in all five rollups.
 
     Returns one row per re-rated call: request_id, call_key, call_date,
     status and cost before and after.
     """
+    from tolltally.operators.rerate import rerate_ranges
     ws = new_workspace(spark, "rerate_range")
     centers = read_table(spark, data_dir, "centers")
     tariffs = read_table(spark, data_dir, "tariffs")
     calls_path = f"{ws}/calls"
     calls = stored_calls(spark, data_dir).checkpoint()
     write_calls(calls, calls_path)
+    paths = {spec.name: f"{ws}/rollup_{spec.name}" for spec in R.ROLLUPS}
     for spec in R.ROLLUPS:
-        write_rollup(R.compute_rollup(C.billable_filter(calls), spec), spec, f"{ws}/rollup_{spec.name}")
+        write_rollup(R.compute_rollup(C.billable_filter(calls), spec), spec, paths[spec.name])
     req = ranges.requests_for(read_table(spark, data_dir, "range_requests"), ranges.RERATE)
-
-    stored = spark.read.parquet(calls_path)
-    picked = ranges.matching_requests(stored, req)
-    tickets = picked.select("request_id", "seq", F.col("message").alias("value"), "ingest_ts",
-                            F.col("status_id").alias("old_status_id"), F.col("cost").alias("old_cost"))
-    rerated = rate_messages(tickets, centers, tariffs)
-    fresh = C.store_calls(rerated.where(F.col("call_key").isNotNull()),
-                          extra=("ingest_ts", "request_id", "old_status_id", "old_cost")).checkpoint()
-
-    delete_ranges(spark, calls_path, stored.schema, req)
-    write_calls(fresh.drop("request_id", "old_status_id", "old_cost"), calls_path)
-    billable = C.billable_filter(fresh)
-    for spec in R.ROLLUPS:
-        path = f"{ws}/rollup_{spec.name}"
-        schema = spark.read.parquet(path).schema
-        delete_ranges(spark, path, schema, req)
-        rebuilt = R.compute_rollup(billable, spec)
-        kept = read_rollup(spark, spec, path).join(rebuilt.select("call_date").distinct(), "call_date",
-                                                   "left_semi")
-        write_rollup(R.merge_rollup(kept, rebuilt, spec).checkpoint(), spec, path)
-    return fresh.select("request_id", "call_key", "call_date", "old_status_id", "status_id",
-                        "old_cost", "cost")
+    return rerate_ranges(spark, calls_path, paths, req, centers, tariffs)
 
 
 # ---------------------------------------------------------------- feed utilities
