@@ -101,15 +101,18 @@ def _renamed(df: DataFrame, prefix: str) -> DataFrame:
 
 
 def rate_tickets(decoded: DataFrame, centers: DataFrame, tariffs: DataFrame,
-                 check_reference: bool = True) -> DataFrame:
+                 check_reference: bool = True,
+                 profile: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Add ``reason`` and the call columns to decoded tickets.
 
     ``reason`` is 'Ticket decoding fail' for rows that did not decode,
     'Call decoding fail' when the date, start time, duration or center field
     is malformed, 'Null Call' when no center matches, else NULL. Call
     columns are NULL on failed rows. Other input columns pass through.
+    ``profile`` (from :func:`reference_profile`) may be passed in by a
+    caller that rates many batches against the same reference tables.
     """
-    profile = reference_profile(centers, tariffs)
+    profile = profile or reference_profile(centers, tariffs)
     if check_reference:
         require_unique_reference(centers, tariffs, profile)
     c = _renamed(centers.select("collect_center_id", "client_id", "company_id",
@@ -205,7 +208,8 @@ def with_call_key(rated: DataFrame) -> DataFrame:
 
 
 def rate_messages(messages: DataFrame, centers: DataFrame, tariffs: DataFrame,
-                  value_col: str = "value", check_reference: bool = True) -> DataFrame:
+                  value_col: str = "value", check_reference: bool = True,
+                  profile: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Decode, rate and key messages in one narrow pass (no shuffle).
 
     Output: the input columns, ``message`` (the raw value), ``reason``, the
@@ -215,5 +219,5 @@ def rate_messages(messages: DataFrame, centers: DataFrame, tariffs: DataFrame,
     from tolltally.schemas import TICKET_FIELDS
     base = messages.withColumn("message", F.col(value_col))
     decoded = decode_tickets(base, "message")
-    rated = rate_tickets(decoded, centers, tariffs, check_reference)
+    rated = rate_tickets(decoded, centers, tariffs, check_reference, profile)
     return with_call_key(rated.drop("ok", *[f for f in TICKET_FIELDS if f not in CALL_COLUMNS]))

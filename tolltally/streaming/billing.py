@@ -25,7 +25,7 @@ from tolltally.operators import dedup
 from tolltally.operators import rollups as R
 from tolltally.operators.archive import archive_delta, archive_rows
 from tolltally.operators.calls import billable_filter
-from tolltally.operators.rating import rate_messages
+from tolltally.operators.rating import rate_messages, reference_profile
 from tolltally.plans.concurrent import run_all
 from tolltally.schemas import CALL_COLUMNS, ERRORS_SCHEMA
 from tolltally.sources.sinks import write_by_day
@@ -63,7 +63,8 @@ class BillingBatch:
 
     def __init__(self, store: BillingStore, centers: DataFrame, tariffs: DataFrame,
                  rollups: Sequence[R.RollupSpec] = (), archive: bool = True,
-                 skip_empty_archive: bool = False, after_write: Hook | None = None):
+                 skip_empty_archive: bool = False, after_write: Hook | None = None,
+                 profile: dict | None = None):
         self.store = store
         self.centers = centers
         self.tariffs = tariffs
@@ -71,6 +72,7 @@ class BillingBatch:
         self.archive = archive
         self.skip_empty_archive = skip_empty_archive
         self.after_write = after_write
+        self.profile = profile
 
     def _wrote(self, table: str, batch_id: int) -> None:
         if self.after_write is not None:
@@ -82,7 +84,9 @@ class BillingBatch:
         load = load_id_for(batch, batch_id)
         msgs = balanced(batch.where(F.col("value").isNotNull()).select("seq", "value", "ingest_ts")).distinct()
 
-        rated = rate_messages(msgs, self.centers, self.tariffs, check_reference=False)
+        if self.profile is None:
+            self.profile = reference_profile(self.centers, self.tariffs)
+        rated = rate_messages(msgs, self.centers, self.tariffs, check_reference=False, profile=self.profile)
         rated = rated.withColumnRenamed("reason", "rate_reason").drop("value")
 
         def write_archive() -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tolltally.operators import rollups as R
 from tolltally.operators.accounts import account_writes, accounts_table
 from tolltally.operators.decoding import payload_text
-from tolltally.operators.rating import require_unique_reference
+from tolltally.operators.rating import reference_profile, require_unique_reference
 from tolltally.session import new_workspace
 from tolltally.sources.connectors import publish_to_topic
 from tolltally.sources.tables import read_table, stream_input_table
@@ -61,8 +61,9 @@ def _records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _billing_handler(spark: SparkSession, data_dir: str, store: BillingStore, rollups=(), **kw) -> BillingBatch:
     centers = read_table(spark, data_dir, "centers")
     tariffs = read_table(spark, data_dir, "tariffs")
-    require_unique_reference(centers, tariffs)
-    return BillingBatch(store, centers, tariffs, rollups=rollups, **kw)
+    profile = reference_profile(centers, tariffs)
+    require_unique_reference(centers, tariffs, profile)
+    return BillingBatch(store, centers, tariffs, rollups=rollups, profile=profile, **kw)
 
 
 # ---------------------------------------------------------------- archive streams
