@@ -34,11 +34,14 @@ def _reference(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, data_dir, "centers"), read_table(spark, data_dir, "tariffs")
 
 
-def rated_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery with a value, decoded, rated and keyed: one row per seq."""
+def rated_feed(spark: SparkSession, data_dir: str, with_sender: bool = False) -> DataFrame:
+    """Every delivery with a value, decoded, rated and keyed: one row per seq.
+
+    ``with_sender`` keeps the message's sender ``key`` column.
+    """
     centers, tariffs = _reference(spark, data_dir)
-    msgs = routing.distinct_deliveries(
-        _feed(spark, data_dir).where(F.col("value").isNotNull()).select("seq", "value", "ingest_ts"))
+    cols = ["seq", "value", "ingest_ts"] + (["key"] if with_sender else [])
+    msgs = routing.distinct_deliveries(_feed(spark, data_dir).where(F.col("value").isNotNull()).select(*cols))
     return rate_messages(msgs, centers, tariffs)
 
 
@@ -235,6 +238,15 @@ def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.outcome_counts(c)
 
 
+def collector_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, tickets, new calls, repeats and failures per sender key
+    and UTC arrival day (deliveries with a value)."""
+    r = rated_feed(spark, data_dir, with_sender=True).select(
+        "seq", "call_key", "reason", "key", "ingest_ts", "message").checkpoint()
+    c = dedup.classify(r, carry=("key", "ingest_ts", "message"), unique=True)
+    return reports.collector_volume(c)
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored calls by arrival day and days late (one or more)."""
     return reports.late_arrivals(stored_calls(spark, data_dir))

@@ -241,3 +241,12 @@ FROM calls WHERE status_id IS NULL OR status_id <> 1 GROUP BY ALL
 """
 
 RECORD_PAIRS_SQL = "SELECT key, value AS account FROM messages"
+
+COLLECTOR_VOLUME_SQL = RATED_FEED_CTE + """
+SELECT key AS sender_key, CAST(timezone('UTC', ingest_ts) AS DATE) AS ingest_date, count(*) AS deliveries,
+  count(*) FILTER (WHERE starts_with(message, 'TICKET:')) AS tickets,
+  count(*) FILTER (WHERE outcome = 'new') AS calls,
+  count(*) FILTER (WHERE outcome = 'Call already exists') AS repeats,
+  count(*) FILTER (WHERE outcome NOT IN ('new', 'Call already exists')) AS failures
+FROM classified GROUP BY ALL
+"""
