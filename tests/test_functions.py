@@ -116,3 +116,11 @@ def test_time_helpers_ignore_session_zone(spark):
         assert r.h == "221320" and r.d == dt.date(2023, 11, 14)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_date_and_timestamp_formats(spark):
+    from tolltally.functions.dates import format_date, format_timestamp_millis
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 4, 5, 6, 7, 89000),)], "ts timestamp")
+    r = df.select(format_timestamp_millis(F.col("ts")).alias("a"), format_date(F.col("ts")).alias("b"),
+                  format_date(F.col("ts"), "HHmmss").alias("c")).first()
+    assert (r.a, r.b, r.c) == ("20240304050607089", "20240304", "050607")
