@@ -4,7 +4,7 @@ The rows are range-partitioned and sorted by the order columns, each
 partition counts its rows, and a running sum over the partition counts
 (one small row per partition) gives every partition its first number. This
 is the classic zip-with-index, expressed with DataFrames. The sorted frame
-is checkpointed first, so the partition boundaries are fixed once and the
+is staged (written once) first, so the partition boundaries are fixed once and the
 counts and the numbers agree even when a task is retried.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tolltally.session import checkpoint_root
+from tolltally.session import checkpoint_root, staged
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "n") -> DataFrame:
@@ -28,7 +28,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "n") -> Data
     ordered = (df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_mono", F.monotonically_increasing_id())
-               .checkpoint())
+               .transform(staged))
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"),
                                          F.min("_mono").alias("_first_mono"))
     offsets = counts.select(

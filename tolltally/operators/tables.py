@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tolltally.operators.ranges import inside_ranges, outside_ranges
-from tolltally.session import checkpoint_root
+from tolltally.session import checkpoint_root, staged
 from tolltally.sources.sinks import write_by_day
 
 log = logging.getLogger(__name__)
@@ -110,7 +110,7 @@ class KeyedTable:
     def upsert(self, spark: SparkSession, writes: DataFrame) -> DataFrame:
         """Merge writes into the table and store the result.
 
-        The merged rows are checkpointed before they replace the files they
+        The merged rows are staged (written once) before they replace the files they
         were read from. Returns the stored table.
         """
         checkpoint_root(spark)
@@ -120,7 +120,7 @@ class KeyedTable:
         stored = spark.read.schema(self._stored_schema()).parquet(self.path)
         if not self.bucketed:
             merged = keyed_upsert(stored.select(*cols), writes, self.keys, self.order)
-            merged = merged.select(*cols).checkpoint()
+            merged = merged.select(*cols).transform(staged)
             w = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
             if self.partition_by:
                 w = w.partitionBy(*self.partition_by)
@@ -130,7 +130,7 @@ class KeyedTable:
         touched = [r[0] for r in writes.select(BUCKET).distinct().collect()]
         existing = stored.where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
         merged = keyed_upsert(existing, writes, self.keys, self.order)
-        merged = merged.withColumn(BUCKET, self._bucket()).select(*cols, BUCKET).checkpoint()
+        merged = merged.withColumn(BUCKET, self._bucket()).select(*cols, BUCKET).transform(staged)
         (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(BUCKET).parquet(self.path))
         return self.read(spark)
@@ -164,7 +164,7 @@ def delete_ranges(spark: SparkSession, path: str, schema: T.StructType, requests
         return 0
     days = [r[0] for r in per_day]
     kept = outside_ranges(table.where(F.col(date_col).isin(days)), requests, date_col)
-    kept = kept.select(*schema.fieldNames()).checkpoint()
+    kept = kept.select(*schema.fieldNames()).transform(staged)
     kept_days = {r[0] for r in kept.select(date_col).distinct().collect()}
     write_by_day(kept, path, date_col)
     data_cols = [f for f in schema.fields if f.name != date_col]

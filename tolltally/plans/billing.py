@@ -18,7 +18,7 @@ from tolltally.operators.rating import rate_messages
 from tolltally.operators import rollups as R
 from tolltally.schemas import CALL_COLUMNS, STORED_CALL_COLUMNS
 from tolltally.plans.concurrent import run_all
-from tolltally.session import new_workspace
+from tolltally.session import new_workspace, staged
 from tolltally.sources.sinks import write_by_day
 from tolltally.sources.tables import read_table
 
@@ -47,9 +47,9 @@ def rated_feed(spark: SparkSession, data_dir: str, with_sender: bool = False) ->
 
 def rated_columns(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """(seq, call_key, reason) of every rated delivery plus ``extra``
-    columns, checkpointed so the classification branches read it once
+    columns, staged once so the classification branches read it
     instead of decoding and rating the feed again for each branch."""
-    return rated_feed(spark, data_dir).select("seq", "call_key", "reason", *extra).checkpoint()
+    return rated_feed(spark, data_dir).select("seq", "call_key", "reason", *extra).transform(staged)
 
 
 def ledger(rated: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -173,7 +173,7 @@ def error_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every failed delivery and every unreadable-status call to the
     errors table and read it back."""
     ws = new_workspace(spark, "error_table_build")
-    led = ledger(rated_feed(spark, data_dir).checkpoint())
+    led = ledger(rated_feed(spark, data_dir).transform(staged))
     errors = led.where(F.col("reason").isNotNull()).select(
         "seq", F.col("ingest_ts").alias("error_ts"), "reason", "message")
     write_errors(errors, f"{ws}/errors")
@@ -199,7 +199,7 @@ def rollup_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     (call, rollup), appended to the errors table."""
     from tolltally.plans.rollup_jobs import rejected_calls
     ws = new_workspace(spark, "rollup_rejects")
-    rej = rejected_calls(spark, data_dir).checkpoint()
+    rej = rejected_calls(spark, data_dir).transform(staged)
     write_errors(rej, f"{ws}/errors")
     return rej.select("call_key", "rollup", "reason", "message")
 
@@ -242,7 +242,7 @@ def collector_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries, tickets, new calls, repeats and failures per sender key
     and UTC arrival day (deliveries with a value)."""
     r = rated_feed(spark, data_dir, with_sender=True).select(
-        "seq", "call_key", "reason", "key", "ingest_ts", "message").checkpoint()
+        "seq", "call_key", "reason", "key", "ingest_ts", "message").transform(staged)
     c = dedup.classify(r, carry=("key", "ingest_ts", "message"), unique=True)
     return reports.collector_volume(c)
 

@@ -21,7 +21,7 @@ from tolltally.operators.tables import delete_ranges
 from tolltally.plans.billing import rated_feed, stored_calls, write_errors
 from tolltally.plans.concurrent import run_all
 from tolltally.schemas import CALL_COLUMNS
-from tolltally.session import new_workspace
+from tolltally.session import new_workspace, staged
 from tolltally.sources.sinks import write_by_day
 from tolltally.sources.tables import read_table
 
@@ -94,7 +94,7 @@ def read_rollup(spark: SparkSession, spec: R.RollupSpec, path: str) -> DataFrame
 
 def _stored_rollup(spark: SparkSession, data_dir: str, spec: R.RollupSpec, job: str) -> DataFrame:
     ws = new_workspace(spark, job)
-    deliveries = billable_deliveries(spark, data_dir).checkpoint()
+    deliveries = billable_deliveries(spark, data_dir).transform(staged)
     run_all([lambda: write_errors(rejects_of(deliveries, [spec]), f"{ws}/errors"),
              lambda: write_rollup(R.compute_rollup(unique_billable(deliveries), spec), spec,
                                   f"{ws}/rollup_{spec.name}")])
@@ -138,11 +138,11 @@ def rollup_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five rollups over one input of billable calls, each stored in its
     own table, rejected calls sent to errors; returned in the shared shape.
 
-    The billable deliveries are rated once and checkpointed; the six table
+    The billable deliveries are rated once and staged; the six table
     writes then run as concurrent jobs over that input.
     """
     ws = new_workspace(spark, "rollup_all")
-    deliveries = billable_deliveries(spark, data_dir).checkpoint()
+    deliveries = billable_deliveries(spark, data_dir).transform(staged)
     billable = unique_billable(deliveries)
     paths = {spec.name: f"{ws}/rollup_{spec.name}" for spec in R.ROLLUPS}
     actions = [lambda: write_errors(rejects_of(deliveries), f"{ws}/errors")]
@@ -158,7 +158,7 @@ def rollup_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text key of every rollup row."""
-    billable = billable_calls(spark, data_dir).checkpoint()
+    billable = billable_calls(spark, data_dir).transform(staged)
     return R.all_rollups(billable).select("rollup", "rollup_key")
 
 
@@ -170,7 +170,7 @@ def rollup_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_json_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the five rollups as compact JSON."""
-    return R.all_rollups_json(billable_calls(spark, data_dir).checkpoint())
+    return R.all_rollups_json(billable_calls(spark, data_dir).transform(staged))
 
 
 ROUTE_TRUNK_OUT = R.custom_rollup_spec("route_trunk_out", ("route_out", "trunk_out"))
@@ -214,12 +214,12 @@ def rollup_remove(spark: SparkSession, data_dir: str) -> DataFrame:
 def _purge(spark: SparkSession, data_dir: str, ws: str, with_calls: bool) -> dict[str, str]:
     """Store calls and rollups, then delete every requested range from each.
 
-    Stored calls are computed once and checkpointed; the table writes, and
+    Stored calls are computed once and staged; the table writes, and
     then the deletes, run as concurrent jobs (each table is separate).
     """
     from tolltally.plans.billing import write_calls
     requests = _delete_requests(spark, data_dir)
-    calls = stored_calls(spark, data_dir).checkpoint()
+    calls = stored_calls(spark, data_dir).transform(staged)
     billable = C.billable_filter(calls)
     paths = {spec.name: f"{ws}/rollup_{spec.name}" for spec in R.ROLLUPS}
     actions = [lambda spec=spec: write_rollup(R.compute_rollup(billable, spec), spec, paths[spec.name])

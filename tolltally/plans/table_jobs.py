@@ -21,7 +21,7 @@ from tolltally.operators.numbering import number_rows
 from tolltally.operators.tables import KeyedTable, delete_ranges
 from tolltally.plans.billing import stored_calls, write_calls
 from tolltally.plans.rollup_jobs import write_rollup
-from tolltally.session import new_workspace
+from tolltally.session import new_workspace, staged
 from tolltally.sources.connectors import round_robin_keys
 from tolltally.sources.tables import read_table
 
@@ -176,7 +176,7 @@ def rerate_range(spark: SparkSession, data_dir: str) -> DataFrame:
     centers = read_table(spark, data_dir, "centers")
     tariffs = read_table(spark, data_dir, "tariffs")
     calls_path = f"{ws}/calls"
-    calls = stored_calls(spark, data_dir).checkpoint()
+    calls = stored_calls(spark, data_dir).transform(staged)
     write_calls(calls, calls_path)
     paths = {spec.name: f"{ws}/rollup_{spec.name}" for spec in R.ROLLUPS}
     for spec in R.ROLLUPS:

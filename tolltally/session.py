@@ -72,3 +72,22 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def stage(df, name: str = "stage"):
+    """Write ``df`` once to a fresh Parquet folder under the checkpoint folder
+    and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only
+    once (a reliable checkpoint computes it a second time to write it), and
+    later reads prune columns and push filters into the staged files.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, f"stage-{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def staged(df):
+    """``df.transform(staged)``: :func:`stage` with a generic name."""
+    return stage(df)

@@ -31,6 +31,7 @@ from tolltally.schemas import CALL_COLUMNS, ERRORS_SCHEMA
 from tolltally.sources.sinks import write_by_day
 from tolltally.sources.tables import balanced
 from tolltally.streaming.store import BillingStore
+from tolltally.session import staged
 
 Hook = Callable[[str, int], None]
 
@@ -110,7 +111,7 @@ class BillingBatch:
             hist_keys = hist.where(F.col("call_date").isin(days)).select("call_key", "seq")
         classified = dedup.classify(rated, history=hist_keys,
                                     carry=("rate_reason", "ingest_ts", "message", *CALL_COLUMNS), unique=True)
-        led = dedup.billing_reason(classified).checkpoint()
+        led = dedup.billing_reason(classified).transform(staged)
 
         new_calls = led.where(F.col("outcome") == dedup.NEW).select(
             "call_key", "seq", "message", *CALL_COLUMNS, "ingest_ts")
