@@ -8,11 +8,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tolltally.operators.rating import sized_broadcast
 from tolltally.operators.routing import route_cache
+from tolltally.operators.tables import KeyedTable
 from tolltally.schemas import CACHE_TAG
 
+CACHE_SCHEMA = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("json", T.StringType()),
+    T.StructField("seq", T.LongType()),
+])
+
+
+def cache_table(path: str) -> KeyedTable:
+    """The cache table at ``path``: latest document per key, later seq wins."""
+    return KeyedTable(path, CACHE_SCHEMA, ("key",), "seq")
+
 
 def cache_entries(messages: DataFrame) -> DataFrame:
     """(key, json, seq) of every cache message that has a ';' after the tag."""

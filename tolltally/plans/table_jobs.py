@@ -27,13 +27,6 @@ from tolltally.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-CACHE_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("json", T.StringType()),
-    T.StructField("seq", T.LongType()),
-])
-
-
 # ---------------------------------------------------------------- archive
 
 def _archive(spark: SparkSession, data_dir: str, skip_empty: bool, job: str) -> DataFrame:
@@ -58,16 +51,11 @@ def bulk_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cache
 
-def cache_table(path: str) -> KeyedTable:
-    """The cache table: latest document per key, later seq wins."""
-    return KeyedTable(path, CACHE_SCHEMA, ("key",), "seq")
-
-
 def cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest cache document per key from the feed."""
     ws = new_workspace(spark, "cache_upsert")
     entries = K.cache_upsert(K.cache_entries(read_table(spark, data_dir, "messages")))
-    return cache_table(f"{ws}/cache").upsert(spark, entries)
+    return K.cache_table(f"{ws}/cache").upsert(spark, entries)
 
 
 def cache_scan(spark: SparkSession, data_dir: str) -> DataFrame:

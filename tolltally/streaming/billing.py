@@ -158,12 +158,13 @@ class ArchiveBatch:
 
 
 class CacheBatch:
-    """``foreachBatch`` handler storing a batch's cache documents."""
+    """``foreachBatch`` handler upserting a batch's cache documents into the
+    cache table (later seq wins per key, so a replay changes nothing)."""
 
     def __init__(self, store: BillingStore):
         self.store = store
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from tolltally.operators.cache import cache_entries, cache_upsert
-        load = load_id_for(batch, batch_id)
-        cache_upsert(cache_entries(balanced(batch))).write.mode("overwrite").parquet(self.store.load_path("cache", load))
+        from tolltally.operators.cache import cache_entries, cache_table, cache_upsert
+        entries = cache_upsert(cache_entries(balanced(batch)))
+        cache_table(self.store.path("cache")).upsert(batch.sparkSession, entries)
