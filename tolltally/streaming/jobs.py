@@ -28,21 +28,32 @@ log = logging.getLogger(__name__)
 
 BILLING_INTERVAL = "10 seconds"
 RECORD_INTERVAL = "5 seconds"
+ECHO_INTERVAL = "10 seconds"
 
 
 def run_until_done(stream: DataFrame, handler, checkpoint: str, name: str | None = None,
-                   processing_time: str | None = None):
+                   processing_time: str | None = None, keep_running: bool = False):
     """Run ``handler`` on every micro-batch of ``stream``.
 
     Without ``processing_time`` the query processes everything available and
-    stops (``availableNow``); with it, the query keeps running on that
-    interval and is returned to the caller.
+    stops (``availableNow``). With it, micro-batches start on that interval;
+    the query is returned running when ``keep_running``, else it is stopped
+    once everything available has been processed.
     """
     w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     if processing_time:
-        return w.trigger(processingTime=processing_time).start()
+        q = w.trigger(processingTime=processing_time).start()
+        if keep_running:
+            return q
+        try:
+            q.processAllAvailable()
+        finally:
+            q.stop()
+        if q.exception() is not None:
+            raise q.exception()
+        return q
     q = w.trigger(availableNow=True).start()
     q.awaitTermination()
     return q
@@ -100,7 +111,8 @@ def feed_call_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     errors. Returns (seq, call_key, reason) per delivery."""
     ws = new_workspace(spark, "feed_call_billing")
     store = BillingStore(f"{ws}/store")
-    run_until_done(_feed_stream(spark, data_dir), _billing_handler(spark, data_dir, store), f"{ws}/checkpoint")
+    run_until_done(_feed_stream(spark, data_dir), _billing_handler(spark, data_dir, store), f"{ws}/checkpoint",
+                   processing_time=BILLING_INTERVAL)
     return store.outcomes(spark).select("seq", "call_key", "reason")
 
 
@@ -108,7 +120,8 @@ def record_stream_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream binary records as messages and bill them like the feed."""
     ws = new_workspace(spark, "record_stream_billing")
     store = BillingStore(f"{ws}/store")
-    run_until_done(_records_stream(spark, data_dir), _billing_handler(spark, data_dir, store), f"{ws}/checkpoint")
+    run_until_done(_records_stream(spark, data_dir), _billing_handler(spark, data_dir, store), f"{ws}/checkpoint",
+                   processing_time=RECORD_INTERVAL)
     return store.outcomes(spark).select("seq", "call_key", "reason")
 
 
@@ -210,7 +223,7 @@ def socket_echo(spark: SparkSession, data_dir: str) -> DataFrame:
         if n:
             batch.show(n, truncate=False)
 
-    run_until_done(lines, echo, f"{ws}/checkpoint")
+    run_until_done(lines, echo, f"{ws}/checkpoint", processing_time=ECHO_INTERVAL)
     return spark.read.schema("value string").parquet(out)
 
 
