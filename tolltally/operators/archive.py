@@ -15,15 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _lowest(ts_col: str) -> list:
+    """The lowest seq and its time. Both aggregation buffers are fixed-width,
+    so Spark runs them as a hash aggregate rather than a sort-based one."""
+    return [F.min("seq").alias("seq"), F.min_by(F.col(ts_col), F.col("seq")).alias(ts_col)]
+
+
 def archive_rows(messages: DataFrame, skip_empty: bool = False, value_col: str = "value",
                  ts_col: str = "ingest_ts") -> DataFrame:
     """(value, seq, ts) per distinct non-NULL value, from its lowest seq."""
     m = messages.where(F.col(value_col).isNotNull())
     if skip_empty:
         m = m.where(F.length(F.col(value_col)) > 0)
-    return (m.groupBy(F.col(value_col).alias(value_col))
-             .agg(F.min_by(F.struct("seq", ts_col), F.col("seq")).alias("_f"))
-             .select(value_col, "_f.seq", f"_f.{ts_col}"))
+    return m.groupBy(value_col).agg(*_lowest(ts_col))
 
 
 def archive_delta(batch: DataFrame, archived: DataFrame | None, value_col: str = "value") -> DataFrame:
@@ -39,6 +43,4 @@ def archive_delta(batch: DataFrame, archived: DataFrame | None, value_col: str =
 
 def read_archive(appended: DataFrame, value_col: str = "value", ts_col: str = "ingest_ts") -> DataFrame:
     """The archive as stored: the lowest seq per text."""
-    return (appended.groupBy(value_col)
-            .agg(F.min_by(F.struct("seq", ts_col), F.col("seq")).alias("_f"))
-            .select(value_col, "_f.seq", f"_f.{ts_col}"))
+    return appended.groupBy(value_col).agg(*_lowest(ts_col))
