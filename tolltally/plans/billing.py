@@ -15,7 +15,6 @@ from tolltally.operators import calls as C
 from tolltally.operators import dedup, reports, routing
 from tolltally.operators.decoding import ticket_decode as decode_op
 from tolltally.operators.rating import rate_messages
-from tolltally.operators import rollups as R
 from tolltally.schemas import CALL_COLUMNS, STORED_CALL_COLUMNS
 from tolltally.plans.concurrent import run_all
 from tolltally.session import new_workspace, staged
