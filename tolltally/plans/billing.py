@@ -246,6 +246,19 @@ def collector_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.collector_volume(c)
 
 
+def error_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors per day and reason, as the errors table would hold them after
+    billing the feed and building the rollups: failed and repeated
+    deliveries, unreadable statuses and rollup rejects."""
+    from tolltally.plans.rollup_jobs import rejected_calls
+    cols = ("ingest_ts", "message", "status_id")
+    led = dedup.billing_reason(dedup.classify(rated_columns(spark, data_dir, *cols), carry=cols, unique=True))
+    errors = led.where(F.col("reason").isNotNull()).select(
+        "seq", F.col("ingest_ts").alias("error_ts"), "reason", "message")
+    rejects = rejected_calls(spark, data_dir).select(*ERROR_COLUMNS)
+    return reports.error_trend(errors.unionByName(rejects))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored calls by arrival day and days late (one or more)."""
     return reports.late_arrivals(stored_calls(spark, data_dir))

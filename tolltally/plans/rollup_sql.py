@@ -182,3 +182,23 @@ UNION ALL
 SELECT load_id, client_id, call_date, service_plan_id, duration, cost, quantity
 FROM plan_totals WHERE NOT (call_date < DATE '2026-03-01')
 """
+
+ERROR_REASON_TREND_SQL = RATED_FEED_CTE + """
+SELECT CAST(timezone('UTC', error_ts) AS DATE) AS error_date, reason, count(*) AS errors FROM (
+  SELECT ingest_ts AS error_ts, bill_reason AS reason FROM billed WHERE bill_reason IS NOT NULL
+  UNION ALL
+  SELECT ingest_ts, 'Error grouping data for ' || rollup FROM (
+    SELECT ingest_ts, 'service_plan' AS rollup FROM billable WHERE service_plan_id IS NULL OR cost IS NULL
+    UNION ALL
+    SELECT ingest_ts, 'supplier' FROM billable
+     WHERE supplier_id IS NULL OR service_plan_id IS NULL OR cost IS NULL
+    UNION ALL
+    SELECT ingest_ts, 'center' FROM billable WHERE center_id IS NULL OR cost IS NULL
+    UNION ALL
+    SELECT ingest_ts, 'cobilling' FROM billable
+     WHERE cobilling IS NULL OR default_contract IS NULL OR cost IS NULL
+    UNION ALL
+    SELECT ingest_ts, 'identifier' FROM billable
+     WHERE origin_center_id IS NULL OR service_plan_id IS NULL OR cost IS NULL))
+GROUP BY ALL
+"""
