@@ -134,6 +134,22 @@ def daily_client_spend(spark: SparkSession, data_dir: str) -> DataFrame:
                     ceil_cost(F.col("cost")).alias("cost_display"), "quantity")
 
 
+def client_month_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client and calendar month: billed calls, duration and exact cost,
+    with the display cost rounded up once from the exact monthly sum.
+
+    Built from the daily service-plan rollup (already one row per client,
+    day and plan), so the month totals add exact daily sums.
+    """
+    daily = R.compute_rollup(billable_calls(spark, data_dir), R.SERVICE_PLAN)
+    month = F.trunc(F.col("call_date"), "month").alias("month")
+    return (daily.groupBy("client_id", month)
+            .agg(F.sum("quantity").cast("long").alias("calls"),
+                 F.sum("duration").cast("long").alias("duration"),
+                 F.sum("cost").cast("decimal(28,6)").alias("cost"))
+            .withColumn("cost_display", ceil_cost(F.col("cost"))))
+
+
 def rollup_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five rollups over one input of billable calls, each stored in its
     own table, rejected calls sent to errors; returned in the shared shape.

@@ -202,3 +202,10 @@ SELECT CAST(timezone('UTC', error_ts) AS DATE) AS error_date, reason, count(*) A
      WHERE origin_center_id IS NULL OR service_plan_id IS NULL OR cost IS NULL))
 GROUP BY ALL
 """
+
+CLIENT_MONTH_INVOICE_SQL = ROLLUPS_CTE + """
+SELECT client_id, CAST(date_trunc('month', call_date) AS DATE) AS month, sum(quantity)::BIGINT AS calls,
+       sum(duration)::BIGINT AS duration, CAST(sum(cost) AS DECIMAL(28,6)) AS cost,
+       CAST(ceil(sum(cost) * 10000) * 0.0001 AS DECIMAL(28,4)) AS cost_display
+FROM r_plan GROUP BY ALL
+"""
