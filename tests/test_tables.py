@@ -113,3 +113,18 @@ def test_numbering_matches_sorted_positions(spark):
     got = {(r.file_name, r.line_no): r.n for r in number_rows(df, ["file_name", "line_no"]).collect()}
     want = {k: i for i, k in enumerate(sorted((f, n) for f, n, _ in rows))}
     assert got == want
+
+
+def test_day_partitioned_keyed_table_moves_keys_and_deletes_ranges(spark, tmp_dir):
+    schema = T.StructType([T.StructField("client_id", T.IntegerType()), T.StructField("caller", T.StringType()),
+                           T.StructField("start", T.LongType()), T.StructField("call_date", T.DateType())])
+    t = KeyedTable(f"{tmp_dir}/last", schema, ("client_id", "caller"), "start", ("call_date",))
+    t.upsert(spark, spark.createDataFrame([(1, "a", 10, D[0]), (10, "b", 10, D[0])], schema))
+    t.upsert(spark, spark.createDataFrame([(1, "a", 20, D[2]), (10, "b", 5, D[1])], schema))
+    rows = sorted(tuple(r) for r in t.read(spark).collect())
+    assert rows == [(1, "a", 20, D[2]), (10, "b", 10, D[0])]
+    req = b.requests(spark, [(1, 1, D[2], D[3], "delete")])
+    assert t.delete_ranges(spark, req) == 1
+    keys = spark.createDataFrame([(1, "a"), (10, "b")], "client_id int, caller string")
+    found = {(r.client_id, r.caller): r.found for r in t.lookup(spark, keys).collect()}
+    assert found == {(1, "a"): False, (10, "b"): True}
