@@ -269,6 +269,11 @@ def repeat_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeat_calls(rated_feed(spark, data_dir).select("seq", "call_key"))
 
 
+def tariff_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored calls that no tariff row prices, by client and dialed prefix."""
+    return reports.tariff_gaps(stored_calls(spark, data_dir))
+
+
 def unbilled_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored calls that are not billable, by client, prefix and status."""
     return reports.unbilled_calls(stored_calls(spark, data_dir))

@@ -250,3 +250,8 @@ SELECT key AS sender_key, CAST(timezone('UTC', ingest_ts) AS DATE) AS ingest_dat
   count(*) FILTER (WHERE outcome NOT IN ('new', 'Call already exists')) AS failures
 FROM classified GROUP BY ALL
 """
+
+TARIFF_COVERAGE_SQL = RATED_FEED_CTE + """
+SELECT client_id, left(dialed_number, 2) AS prefix, count(*) AS calls, sum(duration) AS duration
+FROM calls WHERE default_contract IS NULL GROUP BY ALL
+"""
