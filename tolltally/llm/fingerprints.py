@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 RANGES = 64
 PICKS = 2
-KMER = 12
+KMER = 8
 EMPTY = 0
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
