@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tolltally.llm.decontamination import find_leaks
+from tolltally.llm.line_dedup import dedup_lines
 from tolltally.llm.packing import pack_documents
 from tolltally.llm.token_counts import count_tokens
 from tolltally.llm.token_store import read_tokens, write_token_store
+from tolltally.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity, training_sample
 from tolltally.llm.url_rules import judge_urls
 from tolltally.llm.warc import read_warc, write_warc
 
@@ -53,3 +57,33 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC files and read every record back."""
     return read_warc(write_warc(table(spark, data_dir, "pages")))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from training, to measure accuracy on it."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def corpus_toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model trained on the labelled documents that are not held out."""
+    labels = table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    sample = training_sample(labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")))
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    return train_toxicity(texts.join(F.broadcast(sample), "id"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    docs = table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, corpus_toxicity_model(spark, docs, data_dir))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the benchmark items that documents contain."""
+    return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from all documents the lines that repeat an earlier line."""
+    return dedup_lines(table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -192,6 +192,6 @@ def read_tokens(keys: DataFrame, shards: DataFrame, key_col: str = "doc_id") ->
         return key.map(lambda k: -1 if pd.isna(k) else bisect_left(ends, k)).astype("int32")
 
     return (keys.select(F.col(key_col).cast("long").alias("key")).withColumn("shard", shard_of("key"))
-            .repartition("shard").sortWithinPartitions("shard", "key")
+            .repartition(max(1, len(table)), "shard").sortWithinPartitions("shard", "key")
             .mapInPandas(read, "key long, start long, n_tokens long, ids_crc32 long")
             .withColumnRenamed("key", key_col))
