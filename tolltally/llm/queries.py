@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tolltally.llm.decontamination import find_leaks
 from tolltally.llm.line_dedup import dedup_lines
+from tolltally.llm.ngram_join import ngram_components
 from tolltally.llm.packing import pack_documents
 from tolltally.llm.token_counts import count_tokens
 from tolltally.llm.token_store import read_tokens, write_token_store
@@ -87,3 +88,8 @@ def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from all documents the lines that repeat an earlier line."""
     return dedup_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles are nine tenths the same."""
+    return ngram_components(table(spark, data_dir, "documents"))
