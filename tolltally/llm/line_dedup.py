@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tolltally.session import stage
 
-RARITY_SLOTS, ID_SLOTS = 1 << 18, 1 << 20
+RARITY_SLOTS, ID_SLOTS = 1 << 16, 1 << 16
 FIELDS = ("at", "size", "place", "bits")
 #: Earlier lines of each shared word that a line is held against first.
 FIRST_LINES = 4
@@ -44,7 +44,7 @@ def line_words(docs: DataFrame, least_words: int) -> DataFrame:
     case, and ``at``: document id, line number and a hash of the set of words."""
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     words = F.array_distinct(F.array_remove(F.split(F.lower("content"), r"\s+"), ""))
-    whole = F.aggregate("words", F.lit(0).cast("long"), lambda h, w: h.bitwiseXOR(F.xxhash64(w, F.lit(1))))
+    whole = F.xxhash64(F.sort_array("words"))
     return (lines.select("id", "line", words.alias("words")).where(F.size("words") >= least_words)
             .select(F.struct("id", "line", whole.alias("set")).alias("at"), "words"))
 

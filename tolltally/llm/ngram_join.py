@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tolltally.llm.components import connected_components
 from tolltally.llm.line_dedup import byte_table, look_up, slot_of
@@ -33,8 +34,9 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 #: N-grams are counted in so many slots, by segments; the counts' size does not grow with the data.
 SLOTS, SEGMENT = 1 << 24, 1 << 18
 FREQUENT = 48
-PARITY = 256
-ID_SLOTS = 1 << 20
+#: Parity bits in the index, and finer ones for the pairs that pass those.
+PARITY, FINE_PARITY = 256, 4096
+ID_SLOTS = 1 << 16
 MAX_WORDS = 500_000
 
 
@@ -96,9 +98,9 @@ def index_keys(grams: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[n
     return np.unique(np.concatenate(keys)), len(rare)
 
 
-def parity(grams: np.ndarray) -> np.ndarray:
-    """Of each of 256 classes of n-grams whether the set holds an odd number, as four integers."""
-    odd = np.bincount((grams & np.uint64(PARITY - 1)).astype(np.int64), minlength=PARITY) & 1
+def parity(grams: np.ndarray, classes: int = PARITY) -> np.ndarray:
+    """Of each class of n-grams whether the set holds an odd number, 64 classes to an integer."""
+    odd = np.bincount((grams & np.uint64(classes - 1)).astype(np.int64), minlength=classes) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -181,15 +183,29 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perc
         hashes = WordHashes()
         for batch in batches:
             found = [ngram_set(hashes, t, size) for t in batch["text"]]
-            yield pd.DataFrame({"node": set_hashes(found), "set": [g.view(np.int64) for g in found]})
+            yield pd.DataFrame({"node": set_hashes(found), "set": [g.view(np.int64) for g in found],
+                                "bits": [parity(g, FINE_PARITY).tobytes() for g in found]})
 
-    texts = likely.join(first.select("id"), "id", "left_semi").select("text").mapInPandas(grams, "node long, set array<long>")
+    texts = likely.join(first.select("id"), "id", "left_semi").select("text").mapInPandas(grams, "node long, set array<long>, bits binary")
     known = stage(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "compared-ngrams")
-    joined = pairs.join(known.toDF("a", "x"), "a").join(known.toDF("b", "y"), "b")
+    size_of = F.size("set")
+    left, right = (known.select(F.col("node").alias(n), F.col("bits").alias(f"{n}_bits"), size_of.alias(f"{n}_size")) for n in "ab")
+    close = stage(pairs.join(left, "a").join(right, "b").where(similar_bits("a_bits", "b_bits", "a_size", "b_size", F.lit(percent)))
+                  .select("a", "b"), "close-pairs")
+    joined = (close.join(known.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
+              .join(known.select(F.col("node").alias("b"), F.col("set").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))
     return stage(joined.where(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b"), "links")
 
 
+@F.pandas_udf(BooleanType())
+def similar_bits(a: pd.Series, b: pd.Series, a_size: pd.Series, b_size: pd.Series, percent: pd.Series) -> pd.Series:
+    """Whether the finer parity bits of two sets differ in no more places than similar sets may."""
+    x, y = (np.frombuffer(b"".join(s), np.uint64).reshape(-1, FINE_PARITY // 64) for s in (a, b))
+    both = a_size + b_size
+    return np.bitwise_count(x ^ y).sum(1) <= both + 2 * (-both * percent // (100 + percent))
+
+
 def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``n_shingles`` of each row and ``component_id``, the smallest id it is linked to.
 
