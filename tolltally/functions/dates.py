@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_CLOCK = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_CLOCK = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 _MICROS_PER_DAY = 86_400_000_000
 
 

@@ -26,7 +26,8 @@ from tolltally.schemas import (
 )
 
 BROADCAST_ROW_LIMIT = 200_000
-_DIGITS = r"^[0-9]+$"
+LISTED_KEYS = 20
+_DIGITS = r"^[0-9]+\z"
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -87,9 +88,9 @@ def require_unique_reference(centers: DataFrame, tariffs: DataFrame,
     profile = profile or reference_profile(centers, tariffs)
     if all(most <= 1 for _, most in profile.values()):
         return
-    bad = reference_key_check(centers, tariffs).limit(20).collect()
-    listed = ", ".join(f"{r.table_name}:{r.key_text} x{r.copies}" for r in bad)
-    raise ReferenceDataError(f"repeated reference keys would multiply calls: {listed}")
+    repeated = reference_key_check(centers, tariffs)
+    listed = ", ".join(f"{r.table_name}:{r.key_text} x{r.copies}" for r in repeated.limit(LISTED_KEYS).collect())
+    raise ReferenceDataError(f"{repeated.count()} repeated reference keys would multiply calls, such as {listed}")
 
 
 def _maybe_broadcast(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

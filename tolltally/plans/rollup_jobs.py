@@ -39,21 +39,20 @@ ROLLUP_INPUT_COLUMNS = [
 
 
 def billable_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries rated as billable calls (status 1), one row per seq."""
-    r = rated_feed(spark, data_dir).where(F.col("call_key").isNotNull())
+    """Deliveries rated as billable calls (status 1), redelivered rows included."""
+    r = rated_feed(spark, data_dir, copies=True).where(F.col("call_key").isNotNull())
     return C.billable_filter(r).select("call_key", "seq", "message", "ingest_ts", *CALL_COLUMNS)
 
 
 def unique_billable(deliveries: DataFrame) -> DataFrame:
-    """One row per call key, with the columns rollups read.
+    """One row per call key, from its lowest seq, with the columns rollups read.
 
-    Every call column is a function of the call key's parts (the key holds
-    the collect center, dialed number, duration and start), so all
-    deliveries of a key carry equal call columns and a plain ``distinct``
-    over them yields the stored call. It runs as a hash aggregate with a
-    map-side partial step, cheaper than picking the lowest-seq row.
+    Two tickets can share a key though their fields differ, as a separator
+    inside a field may stand for one between fields; they are one call.
     """
-    return deliveries.select(*ROLLUP_INPUT_COLUMNS).distinct()
+    payload = [c for c in ROLLUP_INPUT_COLUMNS if c != "call_key"]
+    first = deliveries.groupBy("call_key").agg(F.min_by(F.struct(*payload), F.col("seq")).alias("first"))
+    return first.select("call_key", "first.*")
 
 
 def billable_calls(spark: SparkSession, data_dir: str) -> DataFrame:

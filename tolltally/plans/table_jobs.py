@@ -121,7 +121,10 @@ def custom_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeyedTable(f"{ws}/last_call", LAST_CALL_SCHEMA,
                        ("client_id", "identifier_type", "identifier"), "start_ts", ("call_date",))
     calls = C.caller_identity(C.billable_filter(stored_calls(spark, data_dir)))
-    table.upsert(spark, calls.select(*LAST_CALL_SCHEMA.fieldNames()))
+    # of calls that start at the same time the one delivered last counts
+    caller = ("client_id", "identifier_type", "identifier")
+    last = calls.groupBy(*caller).agg(F.max_by(F.struct("call_key", "start_ts", "call_date"), F.struct("start_ts", "seq")).alias("last"))
+    table.upsert(spark, last.select(*caller, "last.*").select(*LAST_CALL_SCHEMA.fieldNames()))
     requests = ranges.requests_for(read_table(spark, data_dir, "range_requests"), ranges.DELETE)
     table.delete_ranges(spark, requests)
     callers = calls.select("client_id", "identifier_type", "identifier").distinct()

@@ -25,7 +25,7 @@ from tolltally.operators import dedup
 from tolltally.operators import rollups as R
 from tolltally.operators.archive import archive_delta, archive_rows
 from tolltally.operators.calls import billable_filter
-from tolltally.operators.rating import rate_messages, reference_profile
+from tolltally.operators.rating import rate_messages, reference_profile, require_unique_reference
 from tolltally.plans.concurrent import run_all
 from tolltally.schemas import CALL_COLUMNS, ERRORS_SCHEMA
 from tolltally.sources.sinks import write_by_day
@@ -87,6 +87,7 @@ class BillingBatch:
 
         if self.profile is None:
             self.profile = reference_profile(self.centers, self.tariffs)
+        require_unique_reference(self.centers, self.tariffs, self.profile)
         rated = rate_messages(msgs, self.centers, self.tariffs, check_reference=False, profile=self.profile)
         rated = rated.withColumnRenamed("reason", "rate_reason").drop("value")
 

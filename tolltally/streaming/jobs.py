@@ -10,8 +10,9 @@ session's checkpoint folder, and returns the resulting table.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tolltally.operators import rollups as R
@@ -210,20 +211,24 @@ def spool_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{ws}/topic").select("file_name", "line_no", "value")
 
 
+def print_lines(rows: Iterable[Row]) -> None:
+    for row in rows:
+        print(row.value)
+
+
 def socket_echo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print every line of each micro-batch of a text stream to the
-    console (every 10 seconds when run continuously) and keep the lines."""
+    """Print every line of each micro-batch of a text stream (every 10 seconds
+    when run continuously) where it is read, to the executors' standard
+    output, and keep the lines. A replayed batch replaces what it kept."""
     ws = new_workspace(spark, "socket_echo")
     out = f"{ws}/lines"
     lines = _feed_stream(spark, data_dir).where(F.col("value").isNotNull()).select("value")
 
     def echo(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(out)
-        n = batch.count()
-        if n:
-            batch.show(n, truncate=False)
+        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.foreachPartition(print_lines)
 
     run_until_done(lines, echo, f"{ws}/checkpoint", processing_time=ECHO_INTERVAL)
-    return spark.read.schema("value string").parquet(out)
+    return spark.read.schema("value string, batch_id long").parquet(out).select("value")
 
 
