@@ -135,3 +135,10 @@ def test_frequent_ngrams_are_found_by_their_runs():
         if 100 * common >= 90 * (len(a) + len(b) - common):
             keys = [ngram_join.index_keys(s, frequent, 90)[0] for s in (a, b)]
             assert len(np.intersect1d(*keys))
+
+
+def test_bits_of_sets_differ_in_no_more_places_than_their_ngrams():
+    hashes = ngram_join.scramble(np.arange(1, 3000, dtype=np.uint64))
+    for n in (0, 1, 7, 60):
+        a, b = (np.stack([ngram_join.parity(s, ngram_join.FINE_PARITY)]) for s in (hashes[n:], hashes))
+        assert n % 2 <= ngram_join.differing_bits(a, b)[0] <= n

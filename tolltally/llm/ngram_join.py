@@ -12,43 +12,47 @@ before their n-grams are compared.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
-from functools import reduce
-from hashlib import blake2b
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import LongType
 
 from tolltally.llm.components import connected_components
 from tolltally.llm.line_dedup import byte_table, look_up, slot_of
 from tolltally.session import stage
 
-WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-UPPER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 MIX = np.uint64(0x9E3779B97F4A7C15)
+BASE = 0xD6E8FEB86659FD93
 #: N-grams are counted in so many slots, by segments; the counts' size does not grow with the data.
 SLOTS, SEGMENT = 1 << 24, 1 << 18
 FREQUENT = 48
 #: Parity bits in the index, and finer ones for the pairs that pass those.
 PARITY, FINE_PARITY = 256, 4096
 ID_SLOTS = 1 << 16
-MAX_WORDS = 500_000
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered for a bounded number of them."""
+@cache
+def powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``n`` - 1, modulo 2 ** 64."""
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > MAX_WORDS:
-            self.clear()
-        data = word.encode("utf-8", "surrogatepass")
-        self[word] = value = int.from_bytes(blake2b(data, digest_size=8).digest(), "little")
-        return value
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word, in text order, from one running sum over the bytes."""
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
+    edges = np.flatnonzero(np.diff(BLANK[data], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    n = 1 << len(data).bit_length()
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * powers(BASE, n)[:len(data)], out=sums[1:])
+    return (sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), n)[starts]
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -56,16 +60,20 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def ngram_set(hashes: WordHashes, text: str | None, size: int) -> np.ndarray:
+#: Which bytes are white space between words, and a number for each byte.
+BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+BYTE_CODES = scramble(np.arange(1, 257, dtype=np.uint64) * MIX)
+
+
+def ngram_set(text: str | None, size: int) -> np.ndarray:
     """Sorted hashes of the distinct word n-grams; a shorter text is one n-gram, one without words has none."""
-    words = WORDS.findall((text or "").translate(UPPER))
-    if not words:
-        return np.zeros(0, np.uint64)
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    size = min(size, len(words))
-    grams = np.full(len(words) - size + 1, size, np.uint64)
+    codes = word_hashes(text)
+    if not len(codes):
+        return codes
+    size = min(size, len(codes))
+    grams = np.full(len(codes) - size + 1, size, np.uint64)
     for i in range(size):
-        grams = scramble(grams + codes[i:len(words) - size + 1 + i])
+        grams = scramble(grams + codes[i:len(codes) - size + 1 + i])
     return np.unique(grams)
 
 
@@ -108,9 +116,9 @@ def summaries(docs: DataFrame, size: int) -> DataFrame:
     """A row (``id``, ``node``: hash of the set, ``grams``: its size) per
     document, and per task and segment the counts of all n-grams by slot."""
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, counts = WordHashes(), np.zeros(SLOTS, np.uint16)
+        counts = np.zeros(SLOTS, np.uint16)
         for batch in batches:
-            sets = [ngram_set(hashes, t, size) for t in batch["text"]]
+            sets = [ngram_set(t, size) for t in batch["text"]]
             for i in range(0, len(sets), 500):
                 slots, n = np.unique(np.concatenate(sets[i:i + 500]) >> np.uint64(40), return_counts=True)
                 slots = slots.astype(np.int64)
@@ -141,13 +149,13 @@ def index_entries(docs: DataFrame, often: bytes, size: int, percent: int) -> Dat
     frequent_bits = docs.sparkSession.sparkContext.broadcast(often)
 
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, seen = WordHashes(), set()
+        seen = set()
         frequent = np.unpackbits(np.frombuffer(frequent_bits.value, np.uint8)).astype(bool)
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 rows = []
                 for text in batch["text"].iloc[i:i + 1000]:
-                    grams = ngram_set(hashes, text, size)
+                    grams = ngram_set(text, size)
                     if len(grams) and (node := set_hash(grams)) not in seen:
                         seen.add(node)
                         keys, rare = index_keys(grams, frequent, percent)
@@ -172,38 +180,47 @@ def may_link(a: dict[str, Column], b: dict[str, Column], percent: int) -> Column
     return (F.least(a["grams"], b["grams"]) * 100 >= F.greatest(a["grams"], b["grams"]) * percent) & (differ <= both - 2 * common)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes whose n-grams are similar enough."""
+def node_ngrams(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, whole: bool) -> DataFrame:
+    """``node``, ``grams`` and ``set`` of the nodes of pairs: their n-grams if ``whole``, else finer parity bits."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     first = stage(sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")), "compared-sets")
     slots = first.select(slot_of(F.col("id"), ID_SLOTS).alias("slot"), F.lit("1").alias("byte")).distinct()
     likely = docs.where(look_up(byte_table(slots, ID_SLOTS), slot_of(F.col("id"), ID_SLOTS)) == F.lit(bytearray(b"1")))
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
-            found = [ngram_set(hashes, t, size) for t in batch["text"]]
-            yield pd.DataFrame({"node": set_hashes(found), "set": [g.view(np.int64) for g in found],
-                                "bits": [parity(g, FINE_PARITY).tobytes() for g in found]})
-
-    texts = likely.join(first.select("id"), "id", "left_semi").select("text").mapInPandas(grams, "node long, set array<long>, bits binary")
-    known = stage(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "compared-ngrams")
-    size_of = F.size("set")
-    left, right = (known.select(F.col("node").alias(n), F.col("bits").alias(f"{n}_bits"), size_of.alias(f"{n}_size")) for n in "ab")
-    close = stage(pairs.join(left, "a").join(right, "b").where(similar_bits("a_bits", "b_bits", "a_size", "b_size", F.lit(percent)))
-                  .select("a", "b"), "close-pairs")
-    joined = (close.join(known.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
-              .join(known.select(F.col("node").alias("b"), F.col("set").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    return stage(joined.where(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b"), "links")
-
-
-@F.pandas_udf(BooleanType())
-def similar_bits(a: pd.Series, b: pd.Series, a_size: pd.Series, b_size: pd.Series, percent: pd.Series) -> pd.Series:
-    """Whether the finer parity bits of two sets differ in no more places than similar sets may."""
-    x, y = (np.frombuffer(b"".join(s), np.uint64).reshape(-1, FINE_PARITY // 64) for s in (a, b))
-    both = a_size + b_size
-    return np.bitwise_count(x ^ y).sum(1) <= both + 2 * (-both * percent // (100 + percent))
+            found = [ngram_set(t, size) for t in batch["text"]]
+            yield pd.DataFrame({"node": set_hashes(found), "grams": [len(g) for g in found],
+                                "set": [g.view(np.int64) if whole else parity(g, FINE_PARITY) for g in found]})
+
+    texts = likely.join(first.select("id"), "id", "left_semi").select("text").mapInPandas(grams, "node long, grams long, set array<long>")
+    return stage(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "compared-ngrams")
+
+
+def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of nodes whose n-grams are similar enough."""
+    for whole in (False, True):
+        known = node_ngrams(pairs, sets, docs, size, whole)
+        a, b = (known.select(F.col("node").alias(n), F.struct("grams", "set").alias(f"{n}_set")) for n in "ab")
+        both = F.col("a_set.grams") + F.col("b_set.grams")
+        if whole:
+            common = F.size(F.array_intersect("a_set.set", "b_set.set"))
+            similar = common * 100 >= (both - common) * percent
+        else:
+            similar = odd_classes("a_set.set", "b_set.set") <= both - 2 * F.ceil(both * percent / (100 + percent))
+        pairs = stage(pairs.join(a, "a").join(b, "b").where(similar).select("a", "b"), "links" if whole else "close-pairs")
+    return pairs
+
+
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Per row of two arrays of 64-bit integers the bits that differ; signed ones would count by absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64)).sum(1).astype(np.int64)
+
+
+@F.pandas_udf(LongType())
+def odd_classes(a: pd.Series, b: pd.Series) -> pd.Series:
+    """In how many places the parity bits of two sets differ."""
+    return pd.Series(differing_bits(np.stack(a), np.stack(b)) if len(a) else [], dtype="int64")
 
 
 def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
