@@ -114,9 +114,9 @@ class Benchmark:
             likely[keys[keys > 0] >> np.uint64(48)] = True
             self.tables.append((size, keys[order], np.tile(numbers, WALKS * SAMPLES)[order], likely))
 
-    def candidates(self, ids: np.ndarray, share: float) -> set[tuple[int, int]]:
-        """(item, first word) of windows that share a sampled key with an item."""
-        found, known = set(), np.append(0, np.cumsum(ids > 0))
+    def candidates(self, ids: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+        """Items and first words of the windows that share a sampled key with them, each pair once and in order."""
+        found, known = [np.zeros(0, np.int64)], np.append(0, np.cumsum(ids > 0))
         for size, keys, numbers, likely in self.tables:
             # a match of up to 1.5 times this size leaves at most so many foreign words in its first part
             most = int(share * (size * 3 // 2 + 1))
@@ -126,11 +126,11 @@ class Benchmark:
                 part = starts[i:i + 20_000]
                 for key in samples(ids, part, size):
                     hit = np.flatnonzero(likely[key >> np.uint64(48)] & (key > 0))
-                    for h, a in zip(hit, np.searchsorted(keys, key[hit])):
-                        while a < len(keys) and keys[a] == key[h]:
-                            found.add((int(numbers[a]), int(part[h])))
-                            a += 1
-        return found
+                    low, high = (np.searchsorted(keys, key[hit], side) for side in ("left", "right"))
+                    same = high - low
+                    entries = np.repeat(high - np.cumsum(same), same) + np.arange(same.sum())
+                    found.append(numbers[entries] * len(ids) + np.repeat(part[hit], same))
+        return np.divmod(np.unique(np.concatenate(found)), len(ids))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.2, id_col: str = "doc_id",
@@ -177,10 +177,9 @@ def matches(benchmark: Benchmark, numbers: Numbers, names: list, texts: list[str
     words = [np.append(w[w >= 0], 0) for w in words]
     ids = np.concatenate(words)
     ends = np.cumsum([len(w) for w in words])
-    found, best = benchmark.candidates(ids.astype(np.uint64), share) if benchmark.tables else (), {}
-    found = sorted(found)
-    owners = np.searchsorted(ends, [start for _, start in found], side="right").tolist()
-    for (item, start), doc in zip(found, owners):
+    items, starts = benchmark.candidates(ids.astype(np.uint64), share)
+    owners, best = np.searchsorted(ends, starts, side="right"), {}
+    for item, start, doc in zip(items.tolist(), starts.tolist(), owners.tolist()):
         wanted = benchmark.items[item][1]
         slack, most = int(share * len(wanted)) + 2, int(share * len(wanted))
         if best.get((doc, item), (most + 1,))[0] == 0:
