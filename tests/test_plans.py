@@ -3,7 +3,10 @@
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from tests.conftest import sf_dir
+from tolltally.operators import dedup
 from tolltally.plans import billing, rollup_jobs
 from tolltally.plans.table_jobs import ticket_range_scan
 
@@ -31,3 +34,23 @@ def test_range_scan_broadcasts_requests(spark):
     p = plan(ticket_range_scan(spark, sf_dir("sf0.001")))
     assert "BroadcastHashJoin" in p and "BroadcastNestedLoopJoin" not in p
     assert "SortMergeJoin" not in p
+
+
+def test_partition_of_a_hot_call_key_is_split(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        seq = F.col("id")
+        key = F.when(seq % 10 < 8, F.lit("hot")).otherwise(seq.cast("string"))
+        labelled = dedup.history_dedup(spark.range(0, 200_000, 1, 8).select(seq.alias("seq"), key.alias("call_key")))
+        new = [r for r in labelled.collect() if r.is_new]
+        assert "skew=true" in plan(labelled)
+        assert len(new) == 40_001 and [r.seq for r in new if r.call_key == "hot"] == [0]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

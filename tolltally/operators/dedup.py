@@ -4,8 +4,9 @@ A call's identity is its ``call_key``; the lowest ``seq`` holding a key is
 the call, every later one is a repeat. The lowest seq per key comes from a
 grouped ``min`` with a map-side partial step, so a key delivered millions of
 times costs one row per map task in the shuffle. Labelling rows then joins
-back on the key; adaptive execution splits a hot key's partition of that
-join across tasks. Rows without a key never enter the join, so the many
+back on the key. The lowest seqs are a written table by then, so both sides of
+that join come straight from a shuffle, and adaptive execution can split a hot
+key's partition across tasks. Rows without a key never enter the join, so the many
 failed messages with a NULL key cannot pile into one partition.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tolltally.schemas import CALL_ALREADY_EXISTS, STATUS_UNREADABLE
+from tolltally.session import stage
 
 NEW = "new"
 CALL = "call"
@@ -30,21 +32,25 @@ def first_seq_per_key(keyed: DataFrame, history: DataFrame | None = None) -> Dat
     return keys.groupBy("call_key").agg(F.min("seq").alias("first_seq"))
 
 
-def history_dedup(keyed: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def history_dedup(keyed: DataFrame, history: DataFrame | None = None, split_hot_keys: bool = True) -> DataFrame:
     """Label each keyed row: ``is_new`` for the lowest seq of its key.
 
     ``history`` holds (call_key, seq) of calls stored before; a key found
     there with a lower seq makes every row of the batch a repeat.
+    ``split_hot_keys`` writes the lowest seqs to a table first; without it,
+    all rows of a key go to one task, which suits small batches.
     Output: the input columns plus ``first_seq`` and ``is_new``.
     """
     firsts = first_seq_per_key(keyed, history)
+    if split_hot_keys:
+        firsts = stage(firsts, "first-seqs")
     return (keyed.join(firsts, "call_key", "inner")
                  .withColumn("is_new", F.col("seq") == F.col("first_seq")))
 
 
 def classify(rated: DataFrame, check_history: bool = True,
              history: DataFrame | None = None, carry: Sequence[str] = (),
-             unique: bool = False) -> DataFrame:
+             unique: bool = False, split_hot_keys: bool = True) -> DataFrame:
     """One row per seq with its outcome.
 
     ``rated`` comes from :func:`tolltally.operators.rating.rate_messages`
@@ -53,12 +59,13 @@ def classify(rated: DataFrame, check_history: bool = True,
     history), else 'new' ('call' without the history check). ``carry``
     names extra columns to keep. With ``unique`` the caller promises one
     row per seq already, and the final per-seq deduplication is skipped.
+    ``split_hot_keys`` is that of :func:`history_dedup`.
     """
     cols = ["seq", "call_key", "reason", *carry]
     calls = rated.where(F.col("call_key").isNotNull()).select(*cols)
     fails = rated.where(F.col("call_key").isNull()).select(*cols)
     if check_history:
-        labeled = history_dedup(calls, history)
+        labeled = history_dedup(calls, history, split_hot_keys)
         outcome = F.when(F.col("is_new"), F.lit(NEW)).otherwise(F.lit(CALL_ALREADY_EXISTS))
         calls = labeled.withColumn("outcome", outcome).drop("is_new")
     else:

@@ -290,10 +290,6 @@ def totals_compaction(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.d
     return reports.totals_compaction(read_table(spark, data_dir, "plan_totals"), cutoff)
 
 
-def rated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rated_feed(spark, data_dir)
-
-
 SPEND_CSV_SCHEMA = ("client_id INT, call_date DATE, service_plan_id INT, duration BIGINT, "
                     "cost DECIMAL(28,6), cost_display DECIMAL(28,4), quantity BIGINT")
 
@@ -307,5 +303,4 @@ def spend_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{ws}/daily_client_spend_csv"
     spend = daily_client_spend(spark, data_dir)
     csv_sink(spend, path)
-    csv_sink(spend, path)
     return spark.read.schema(SPEND_CSV_SCHEMA).option("sep", ";").option("dateFormat", "yyyy-MM-dd").csv(path)

@@ -110,7 +110,7 @@ class BillingBatch:
             days = [r[0] for r in rated.where(F.col("call_date").isNotNull())
                     .select("call_date").distinct().collect()]
             hist_keys = hist.where(F.col("call_date").isin(days)).select("call_key", "seq")
-        classified = dedup.classify(rated, history=hist_keys,
+        classified = dedup.classify(rated, history=hist_keys, split_hot_keys=False,
                                     carry=("rate_reason", "ingest_ts", "message", *CALL_COLUMNS), unique=True)
         led = dedup.billing_reason(classified).transform(staged)
 
