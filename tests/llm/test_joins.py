@@ -44,6 +44,13 @@ def test_lines_that_match_an_earlier_one_go(spark, texts):
     assert dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_four_fifths_the_same_go_unless_told_otherwise(spark):
+    line = " ".join(WORDS[:20])
+    docs = spark.createDataFrame([(1, line), (2, line.replace("w7 ", "x ").replace("w9 ", "y ")), (3, " ".join(WORDS[5:25]))],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.removed_lines for r in dedup_lines(docs).collect()} == {1: 0, 2: 1, 3: 0}
+
+
 def test_components_of_similar_ngram_sets(spark, texts):
     copies = texts + texts[10:20]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(copies)], "doc_id long, text string, node int")

@@ -137,7 +137,7 @@ def near_repeats(sets: DataFrame, docs: DataFrame, least_words: int, percent: in
     return found.distinct()
 
 
-def dedup_lines(docs: DataFrame, percent: int = 90, least_words: int = 5,
+def dedup_lines(docs: DataFrame, percent: int = 80, least_words: int = 5,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that match an earlier one, and ``removed_lines``.
 
