@@ -91,6 +91,19 @@ def test_leaks_are_found_despite_edits_and_only_them(spark):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(0, 7, 0), (1, 7, 1)]
 
 
+def test_leaks_are_found_whichever_way_a_fifth_of_their_words_is_edited(spark):
+    rng = np.random.default_rng(5)
+    items = [[f"w{x}" for x in rng.integers(0, 3000, n)] for n in range(5, 65)]
+    texts = []
+    for words in items:
+        places = set(rng.choice(len(words), len(words) // 5, replace=False).tolist())
+        for edit in (lambda w: [w, "new"], lambda w: [], lambda w: ["new"]):
+            texts.append(" ".join(["before", *(x for i, w in enumerate(words) for x in (edit(w) if i in places else [w])), "after"]))
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                       spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} >= {(i, i // 3) for i in range(len(texts))}
+
+
 def test_network_gradients():
     network, rng = toxicity.Network.fresh(3), np.random.default_rng(0)
     x, mask, labels = rng.normal(size=(7, 5, toxicity.INPUTS)).astype("f4"), rng.random((7, 5)) < 0.8, np.array([0, 1, 1, 0, 1])

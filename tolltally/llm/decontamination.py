@@ -1,12 +1,9 @@
 """Benchmark passages in documents, found by edit distance.
 
-The CGK embedding walks through a sequence of words and, at each step, emits
-the current word and moves on or stays, as a hash of step and word says. Two
-sequences a few edits apart fall into step again, so their embeddings agree
-in most places: edit distance becomes Hamming distance. Hashes of a few
-sampled places, repeated over several walks and samples, then bring windows
-of a document to the benchmark items they resemble, and the exact edit
-distance over words confirms each match.
+An item of which at most k words are edited, cut into k + 1 parts, keeps one of
+its parts unchanged. So each place where a document holds the words of a part
+is a candidate, and no match is missed; the exact edit distance over words
+then confirms each match.
 """
 
 from __future__ import annotations
@@ -20,9 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: 4 walks with 10 samples of 4 places each: a sequence that agrees in six of
-#: ten places is found with a chance of 1 - (1 - 0.6**4)**40, over 99 %.
-WALKS, SAMPLES, PLACES = 4, 10, 4
+#: Of a longer part only so many words are looked up.
+LONGEST_RUN = 8
 ITEMS_PER_PASS = 20_000
 MARKS = ".,;:!?\"'()[]{}<>*%&$#|`-_"
 MAX_WORDS = 600_000
@@ -51,29 +47,18 @@ class Numbers(dict):
         return number
 
 
-def embed(ids: np.ndarray, starts: np.ndarray, steps: int, walk: int) -> np.ndarray:
-    """CGK embeddings (step, window) of the sequences that begin at ``starts``."""
-    at, out = starts.copy(), np.empty((steps, len(starts)), np.uint64)
-    for step in range(steps):
-        out[step] = word = ids[np.minimum(at, len(ids) - 1)]
-        at += (((word + np.uint64(1 + 977 * step + 7919 * walk)) * MIX * (word | np.uint64(1))) >> np.uint64(62) & np.uint64(1)).astype(np.int64)
-    return out
+def run_keys(ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each size up to the longest a key of the run of so many words from each place on."""
+    keys = np.zeros(len(ids), np.uint64)
+    for size in range(1, min(LONGEST_RUN, len(ids)) + 1):
+        keys = (keys[:len(ids) - size + 1] ^ ids[size - 1:]) * MIX
+        keys ^= keys >> np.uint64(31)
+        yield size, keys
 
 
-def samples(ids: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """For each walk and sample a key per window, of one place from each part
-    of the embedding; 0 where a place holds no benchmark word."""
-    steps = 2 * size
-    for walk in range(WALKS):
-        spread = np.arange(PLACES) + np.random.default_rng(walk).random((SAMPLES, PLACES))
-        places = (spread * steps / PLACES).astype(int)
-        embedded = embed(ids, starts, steps, walk)
-        for number, chosen in enumerate(places):
-            key = np.full(len(starts), 1 + number + SAMPLES * walk, np.uint64)
-            for place in chosen:
-                key = (key ^ embedded[place]) * MIX
-                key ^= key >> np.uint64(31)
-            yield np.where((embedded[chosen] > 0).all(0), key, np.uint64(0))
+def most_edits(words: int, share: float) -> int:
+    """How many words of an item of so many may be edited."""
+    return int(share * words)
 
 
 def closest(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
@@ -92,45 +77,45 @@ def closest(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
 
 
 class Benchmark:
-    """Items grouped by size, with the sampled keys of each."""
+    """Items, with the keys of the parts of which a match keeps at least one."""
 
-    def __init__(self, items: list[tuple[int, list[str]]]):
+    def __init__(self, items: list[tuple[int, list[str]]], share: float):
         self.words = sorted({w for _, words in items for w in words})
         place = {w: i for i, w in enumerate(self.words, 1)}
         self.items = [(item_id, np.array([place[w] for w in words])) for item_id, words in items]
         self.distinct = [set(words.tolist()) for _, words in self.items]
-        by_size, self.tables = defaultdict(list), []
+        by_size, first = defaultdict(list), 0
         for number, (_, words) in enumerate(self.items):
-            size = 1
-            while size * 3 // 2 + 1 <= len(words):
-                size = size * 3 // 2 + 1 if size < 4 else size * 3 // 2
-            by_size[min(size, len(words))].append(number)
-        for size, numbers in sorted(by_size.items()):
-            ids = np.concatenate([np.append(self.items[n][1], np.zeros(2 * size, int)) for n in numbers]).astype(np.uint64)
-            starts = np.cumsum([0, *(len(self.items[n][1]) + 2 * size for n in numbers[:-1])])
-            keys = np.concatenate(list(samples(ids, starts, size)))
-            order = np.argsort(keys, kind="stable")
-            likely = np.zeros(1 << 16, bool)
-            likely[keys[keys > 0] >> np.uint64(48)] = True
-            self.tables.append((size, keys[order], np.tile(numbers, WALKS * SAMPLES)[order], likely))
-
-    def candidates(self, ids: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
-        """Items and first words of the windows that share a sampled key with them, each pair once and in order."""
-        found, known = [np.zeros(0, np.int64)], np.append(0, np.cumsum(ids > 0))
-        for size, keys, numbers, likely in self.tables:
-            # a match of up to 1.5 times this size leaves at most so many foreign words in its first part
-            most = int(share * (size * 3 // 2 + 1))
-            held = known[np.minimum(np.arange(len(ids)) + size, len(ids))] - known[:-1]
-            starts = np.flatnonzero((held >= size - most) & (ids > 0))
-            for i in range(0, len(starts), 20_000):
-                part = starts[i:i + 20_000]
-                for key in samples(ids, part, size):
-                    hit = np.flatnonzero(likely[key >> np.uint64(48)] & (key > 0))
-                    low, high = (np.searchsorted(keys, key[hit], side) for side in ("left", "right"))
-                    same = high - low
-                    entries = np.repeat(high - np.cumsum(same), same) + np.arange(same.sum())
-                    found.append(numbers[entries] * len(ids) + np.repeat(part[hit], same))
-        return np.divmod(np.unique(np.concatenate(found)), len(ids))
+            parts = most_edits(len(words), share) + 1
+            cuts = [len(words) * i // parts for i in range(parts + 1)]
+            for offset, end in zip(cuts, cuts[1:]):
+                by_size[min(end - offset, LONGEST_RUN)].append((number, offset, first + offset))
+            first += len(words)
+        self.tables = {}
+        for size, keys in run_keys(np.concatenate([np.zeros(0, int), *(w for _, w in self.items)]).astype(np.uint64)):
+            if size in by_size:
+                numbers, offsets, places = np.array(by_size[size]).T
+                order = np.argsort(keys[places], kind="stable")
+                likely = np.zeros(1 << 20, bool)
+                likely[keys[places] >> np.uint64(44)] = True
+                self.tables[size] = keys[places][order], numbers[order], offsets[order], likely
+
+    def candidates(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items, documents and where the item would begin, for each part found, each once and in order."""
+        found = [np.zeros((3, 0), np.int64)]
+        for size, keys in run_keys(ids):
+            if size in self.tables:
+                known, numbers, offsets, likely = self.tables[size]
+                hit = np.flatnonzero(likely[keys >> np.uint64(44)])
+                low, high = (np.searchsorted(known, keys[hit], side) for side in ("left", "right"))
+                same = high - low
+                entries = np.repeat(high - np.cumsum(same), same) + np.arange(same.sum())
+                places = np.repeat(hit, same)
+                found.append(np.stack([numbers[entries], np.searchsorted(ends, places, side="right"), places - offsets[entries]]))
+        rows = np.concatenate(found, 1)
+        rows = rows[:, np.lexsort(rows[::-1])]
+        new = np.append(True, (np.diff(rows) != 0).any(0))[:rows.shape[1]]
+        return zip(*rows[:, new].tolist())
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.2, id_col: str = "doc_id",
@@ -156,7 +141,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.2, id_col: st
         listed = [(r["item"], words) for r in rows if (words := plain_words(r["text"]))]
 
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            benchmark = Benchmark(listed)
+            benchmark = Benchmark(listed, share)
             numbers = Numbers(benchmark.words)
             for batch in batches:
                 out = []
@@ -177,15 +162,14 @@ def matches(benchmark: Benchmark, numbers: Numbers, names: list, texts: list[str
     words = [np.append(w[w >= 0], 0) for w in words]
     ids = np.concatenate(words)
     ends = np.cumsum([len(w) for w in words])
-    items, starts = benchmark.candidates(ids.astype(np.uint64), share)
-    owners, best = np.searchsorted(ends, starts, side="right"), {}
-    for item, start, doc in zip(items.tolist(), starts.tolist(), owners.tolist()):
+    best = {}
+    for item, doc, start in benchmark.candidates(ids.astype(np.uint64), ends):
         wanted = benchmark.items[item][1]
-        slack, most = int(share * len(wanted)) + 2, int(share * len(wanted))
+        most = most_edits(len(wanted), share)
         if best.get((doc, item), (most + 1,))[0] == 0:
             continue
         begin = int(ends[doc]) - len(words[doc])
-        low, high = max(begin, start - slack), min(int(ends[doc]) - 1, start + len(wanted) + slack)
+        low, high = max(begin, start - most), min(int(ends[doc]) - 1, start + len(wanted) + most)
         near = ids[low:high]
         if len(benchmark.distinct[item].difference(near.tolist())) > most:
             continue
