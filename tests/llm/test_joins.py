@@ -35,10 +35,10 @@ def test_lines_that_match_an_earlier_one_go(spark, texts):
     for i, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            words = set(line.split())
-            if len(words) < 5 or not any(alike(words, e, 80) for e in earlier):
+            words, long = set(line.split()), len(line.split()) >= 5
+            if not long or not any(alike(words, e, 80) for e in earlier):
                 kept.append(line)
-            if len(words) >= 5:
+            if long:
                 earlier.append(words)
         assert found[i] == (None if text is None else "\n".join(kept))
     assert dedup_lines(docs.limit(0)).count() == 0
@@ -51,6 +51,11 @@ def test_lines_four_fifths_the_same_go_unless_told_otherwise(spark):
     assert {r.doc_id: r.removed_lines for r in dedup_lines(docs).collect()} == {1: 0, 2: 1, 3: 0}
 
 
+def test_long_lines_of_few_different_words_are_compared(spark):
+    docs = spark.createDataFrame([(1, "no yes " * 40), (2, "no yes " * 40), (3, "no yes no"), (4, "no yes no")], "doc_id long, text string")
+    assert {r.doc_id: r.removed_lines for r in dedup_lines(docs).collect()} == {1: 0, 2: 1, 3: 0, 4: 0}
+
+
 def test_components_of_similar_ngram_sets(spark, texts):
     copies = texts + texts[10:20]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(copies)], "doc_id long, text string, node int")

@@ -40,13 +40,13 @@ def slot_of(value: Column, slots: int) -> Column:
 
 
 def line_words(docs: DataFrame, least_words: int) -> DataFrame:
-    """Lines of at least ``least_words`` distinct words: ``words``, in lower
+    """Lines of at least ``least_words`` words: ``words``, the distinct ones in lower
     case, and ``at``: document id, line number and a hash of the set of words."""
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.array_distinct(F.array_remove(F.split(F.lower("content"), r"\s+"), ""))
+    words = F.array_remove(F.split(F.lower("content"), r"\s+"), "")
     whole = F.xxhash64(F.sort_array("words"))
     return (lines.select("id", "line", words.alias("words")).where(F.size("words") >= least_words)
-            .select(F.struct("id", "line", whole.alias("set")).alias("at"), "words"))
+            .withColumn("words", F.array_distinct("words")).select(F.struct("id", "line", whole.alias("set")).alias("at"), "words"))
 
 
 def word_rarity(lines: DataFrame) -> Column:
@@ -143,7 +143,7 @@ def dedup_lines(docs: DataFrame, percent: int = 80, least_words: int = 5,
 
     Lines match if their sets of words, in lower case, have a Jaccard
     similarity of at least ``percent`` / 100; lines of fewer than
-    ``least_words`` distinct words stay. Lines are in order of document id,
+    ``least_words`` words stay. Lines are in order of document id,
     null first, and place. Rows that share an id count as one document, whose
     lines stay where they are equal in place and words. Null texts stay null.
     """
