@@ -125,6 +125,14 @@ def test_network_gradients():
         assert gradient[at] == pytest.approx((ends[0] - ends[1]) / 0.02, abs=1e-4), name
 
 
+def test_every_part_of_an_unbroken_text_counts():
+    slots = np.zeros(toxicity.NGRAM_SLOTS, "f4")
+    slots[toxicity.ngrams(["zzyzx"])[0][-2]] = 1  # of the five letters alone
+    evidence = toxicity.Evidence({}, slots)
+    for at in range(190, 600):
+        assert evidence.inputs(toxicity.words_of("a" * at + "zzyzx" + "a" * (600 - at)))[:, 1].max() == 1
+
+
 def test_toxicity_on_held_out_documents(spark):
     from tolltally.llm.queries import document_toxicity, table
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -24,17 +24,25 @@ NGRAMS, NGRAM_SLOTS = (3, 4, 5), 1 << 17
 SAMPLE_WORDS = 4_096
 MARKS = ".,;:!?\"'()[]*%$&#"
 MAX_WORDS = 600_000
+#: Longer words are read in pieces, and n-grams taken from so many words at once, to bound memory.
+LONGEST_WORD, BLOCK_WORDS = 200, 10_000
 #: A text scores as the mean of its worst windows, one in so many.
 WORST_SHARE = 8
 
 
 def words_of(text: str | None) -> list[str]:
-    return (text or "").lower().split()
+    """Lower-case words. Long ones, as in text without white space, come in
+    pieces that overlap, so that each n-gram lies whole in one of them."""
+    words = (text or "").lower().split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    shared = max(NGRAMS) - 1
+    return [w[i:i + LONGEST_WORD] for w in words for i in range(0, max(1, len(w) - shared), LONGEST_WORD - shared)]
 
 
 def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The slot of each character n-gram of the words, and the word it is from."""
-    marked = [f"<{w[:200]}>" for w in words]
+    marked = [f"<{w}>" for w in words]
     codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     owner = np.repeat(np.arange(len(words)), [len(w) for w in marked])
     slots, owners = [], []
@@ -63,8 +71,10 @@ class Evidence:
         for text, label in zip(texts, labels):
             counts[int(label), [place[w] for w in text]] += 1
         odds = log_odds(counts, labels)
-        slots, owner = ngrams(names)
-        by_slot = np.stack([np.bincount(slots, c[owner], NGRAM_SLOTS) for c in counts])
+        by_slot = np.zeros((2, NGRAM_SLOTS))
+        for i in range(0, len(names), BLOCK_WORDS):
+            slots, owner = ngrams(names[i:i + BLOCK_WORDS])
+            by_slot += [np.bincount(slots, c[i + owner], NGRAM_SLOTS) for c in counts]
         telling = np.flatnonzero(np.abs(odds) > 1)
         return cls({names[i]: float(odds[i]) for i in telling}, log_odds(by_slot, labels).astype(np.float32))
 
@@ -263,7 +273,8 @@ class WordInputs(dict):
             self.table = self.table[:0]
         ids = np.concatenate([np.fromiter(map(self.__getitem__, t), np.int32, len(t)) for t in texts])
         if self.new:
-            self.table = np.concatenate([self.table, self.evidence.inputs(self.new)])
+            blocks = (self.new[i:i + BLOCK_WORDS] for i in range(0, len(self.new), BLOCK_WORDS))
+            self.table = np.concatenate([self.table, *map(self.evidence.inputs, blocks)])
             self.new = []
         return ids
 
