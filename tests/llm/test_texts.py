@@ -139,6 +139,7 @@ def test_toxicity_on_held_out_documents(spark):
     scored = document_toxicity(spark, folder)
     known = scored.join(table(spark, folder, "labels"), "doc_id").where("held_out and toxic is not null").toPandas()
     assert ((known["predicted"] == known["toxic"]).mean()) > 0.9
+    assert known.loc[known["toxic"] == 1, "predicted"].mean() > 0.8
     unlabelled = toxicity.score_toxicity(spark.createDataFrame(ROWS, SCHEMA), toxicity.ToxicityModel())
     assert {r.score for r in unlabelled.collect()} == {0.0}
 

@@ -170,7 +170,7 @@ class Network:
         return {"w0": w0, "u0": u0, "w1": w1, "u1": u1, "attend": np.einsum("tn,tnh->h", d_scores, s),
                 "out": np.append(error @ kept["pooled"], error.sum())}
 
-    def train(self, x: np.ndarray, mask: np.ndarray, labels: np.ndarray, steps: int = 350, batch: int = 200,
+    def train(self, x: np.ndarray, mask: np.ndarray, labels: np.ndarray, steps: int = 500, batch: int = 200,
               rate: float = 0.01, seed: int = 0) -> None:
         """Adam over random batches."""
         rng = np.random.default_rng(seed)
