@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tolltally.llm.decontamination import find_leaks
+from tolltally.llm.importance_resampling import resample
 from tolltally.llm.line_dedup import dedup_lines
 from tolltally.llm.ngram_join import ngram_components
 from tolltally.llm.packing import pack_documents
@@ -93,3 +94,8 @@ def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles are nine tenths the same."""
     return ngram_components(table(spark, data_dir, "documents"))
+
+
+def document_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the tenth of the documents whose words are most like those of the benchmark."""
+    return resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
