@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from tolltally.schemas import CENTERS_SCHEMA, MESSAGES_SCHEMA, RANGE_REQUESTS_SCHEMA, TARIFFS_SCHEMA
+from tolltally.schemas import CENTERS_SCHEMA, MESSAGES_SCHEMA, PRICE_LIST_SCHEMA, RANGE_REQUESTS_SCHEMA, TARIFFS_SCHEMA
 
 BASE_TS = dt.datetime(2024, 1, 5, 12, 0, 0)
 
@@ -54,3 +54,11 @@ def write_tables(spark, folder: str, **tables) -> str:
     for name, df in tables.items():
         df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def price_list(spark, rows=None):
+    rows = rows or [
+        (1, "16", 5, 6, 1, False, False, Decimal("0.002"), Decimal("0.005")),
+        (10, "16", 3, 4, 1, True, True, Decimal("0.001"), None),
+    ]
+    return spark.createDataFrame(rows, PRICE_LIST_SCHEMA)

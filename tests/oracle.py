@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["messages", "payloads", "drop_lines", "centers", "tariffs", "plan_totals", "range_requests"]
+TABLES = ["messages", "payloads", "drop_lines", "centers", "tariffs", "price_list", "plan_totals", "range_requests"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

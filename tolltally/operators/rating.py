@@ -101,6 +101,14 @@ def _renamed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
 
+def client_prices(price_list: DataFrame, revised: bool = False) -> DataFrame:
+    """A price list by client and prefix, in the form in which rating takes
+    tariffs. With ``revised``, a row's revised rate applies where it has one."""
+    rate = F.coalesce("revised_rate", "rate_per_second") if revised else F.col("rate_per_second")
+    return price_list.select(F.col("client_id").cast("int").alias("client_id"), "prefix", "supplier_id", "service_plan_id",
+                             "status_id", "cobilling", "default_contract", rate.alias("rate_per_second"))
+
+
 def rate_tickets(decoded: DataFrame, centers: DataFrame, tariffs: DataFrame,
                  check_reference: bool = True,
                  profile: dict[str, tuple[int, int]] | None = None) -> DataFrame:
@@ -110,6 +118,8 @@ def rate_tickets(decoded: DataFrame, centers: DataFrame, tariffs: DataFrame,
     'Call decoding fail' when the date, start time, duration or center field
     is malformed, 'Null Call' when no center matches, else NULL. Call
     columns are NULL on failed rows. Other input columns pass through.
+    ``tariffs`` may be a price list from :func:`client_prices`, whose rows say
+    themselves whether the default contract sets the price.
     ``profile`` (from :func:`reference_profile`) may be passed in by a
     caller that rates many batches against the same reference tables.
     """
@@ -118,8 +128,10 @@ def rate_tickets(decoded: DataFrame, centers: DataFrame, tariffs: DataFrame,
         require_unique_reference(centers, tariffs, profile)
     c = _renamed(centers.select("collect_center_id", "client_id", "company_id",
                                 "origin_center_id", "center_id"), "_c_")
-    tcols = ["tariff_id", "client_id", "prefix", "supplier_id", "service_plan_id",
-             "status_id", "cobilling", "rate_per_second"]
+    tcols = ["client_id", "prefix", "supplier_id", "service_plan_id", "status_id", "cobilling", "default_contract",
+             "rate_per_second"]
+    if "default_contract" not in tariffs.columns:
+        tariffs = tariffs.withColumn("default_contract", F.col("client_id").isNull())
     own = _renamed(tariffs.where(F.col("client_id").isNotNull()).select(*tcols), "_t1_")
     dflt = _renamed(tariffs.where(F.col("client_id").isNull()).select(*tcols), "_t2_")
 
@@ -149,8 +161,8 @@ def rate_tickets(decoded: DataFrame, centers: DataFrame, tariffs: DataFrame,
     reason = (F.when(~F.col("ok"), F.lit(TICKET_DECODING_FAIL))
                .when(~F.col("_parsed"), F.lit(CALL_DECODING_FAIL))
                .when(F.col("_c_collect_center_id").isNull(), F.lit(NULL_CALL)))
-    has_own = F.col("_t1_tariff_id").isNotNull()
-    has_dflt = F.col("_t2_tariff_id").isNotNull()
+    has_own = F.col("_t1_prefix").isNotNull()
+    has_dflt = F.col("_t2_prefix").isNotNull()
 
     def tariff(col: str) -> Column:
         return F.when(has_own, F.col("_t1_" + col)).when(has_dflt, F.col("_t2_" + col))
@@ -177,7 +189,7 @@ def rate_tickets(decoded: DataFrame, centers: DataFrame, tariffs: DataFrame,
         "supplier_id": tariff("supplier_id"),
         "service_plan_id": tariff("service_plan_id"),
         "cobilling": tariff("cobilling"),
-        "default_contract": F.when(has_own, F.lit(False)).when(has_dflt, F.lit(True)),
+        "default_contract": tariff("default_contract"),
         "cost": (F.col("_dur").cast(T.DecimalType(10, 0)) * tariff("rate_per_second")).cast(COST_TYPE),
     }
     keep = [c for c in decoded.columns if c not in CALL_COLUMNS]

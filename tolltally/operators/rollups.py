@@ -122,7 +122,7 @@ def rollup_rejects(billable: DataFrame, specs: Sequence[RollupSpec] = ROLLUPS) -
     return out
 
 
-def _measure_aggs(spec: RollupSpec) -> list[Column]:
+def measure_sums(spec: RollupSpec) -> list[Column]:
     aggs = []
     if "duration" in spec.measures:
         aggs.append(F.sum(F.col("duration").cast("long")).cast("long").alias("duration"))
@@ -136,7 +136,13 @@ def _measure_aggs(spec: RollupSpec) -> list[Column]:
 def compute_rollup(billable: DataFrame, spec: RollupSpec) -> DataFrame:
     """The rollup's rows over billable calls: day, dimensions, measures."""
     return (rollup_input(billable, spec)
-            .groupBy(*DAY, *spec.dimensions).agg(*_measure_aggs(spec)))
+            .groupBy(*DAY, *spec.dimensions).agg(*measure_sums(spec)))
+
+
+def sum_rollup(rows: DataFrame, spec: RollupSpec) -> DataFrame:
+    """One row per rollup key from any number of partial totals."""
+    sums = [F.sum(m).cast(COST_TYPE if m == "cost" else T.LongType()).alias(m) for m in spec.measures]
+    return rows.groupBy(*DAY, *spec.dimensions).agg(*sums)
 
 
 def merge_rollup(stored: DataFrame, delta: DataFrame, spec: RollupSpec) -> DataFrame:
@@ -146,12 +152,7 @@ def merge_rollup(stored: DataFrame, delta: DataFrame, spec: RollupSpec) -> DataF
     gives the same totals. Quantities add up.
     """
     cols = [*DAY, *spec.dimensions, *spec.measures]
-    both = stored.select(*cols).unionByName(delta.select(*cols))
-    aggs = []
-    for m in spec.measures:
-        t = COST_TYPE if m == "cost" else T.LongType()
-        aggs.append(F.sum(m).cast(t).alias(m))
-    return both.groupBy(*DAY, *spec.dimensions).agg(*aggs)
+    return sum_rollup(stored.select(*cols).unionByName(delta.select(*cols)), spec)
 
 
 def rollup_key(spec: RollupSpec) -> Column:

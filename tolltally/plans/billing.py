@@ -33,17 +33,19 @@ def _reference(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, data_dir, "centers"), read_table(spark, data_dir, "tariffs")
 
 
-def rated_feed(spark: SparkSession, data_dir: str, with_sender: bool = False, copies: bool = False) -> DataFrame:
+def rated_feed(spark: SparkSession, data_dir: str, with_sender: bool = False, copies: bool = False,
+               prices: DataFrame | None = None) -> DataFrame:
     """Every delivery with a value, decoded, rated and keyed: one row per seq.
 
     ``with_sender`` keeps the message's sender ``key`` column. ``copies``
     keeps redelivered rows too, which spares a shuffle of the message texts
-    where the next step keeps one row per call anyway.
+    where the next step keeps one row per call anyway. ``prices`` replace the
+    tariffs table.
     """
     centers, tariffs = _reference(spark, data_dir)
     cols = ["seq", "value", "ingest_ts"] + (["key"] if with_sender else [])
     msgs = _feed(spark, data_dir).where(F.col("value").isNotNull()).select(*cols)
-    return rate_messages(msgs if copies else routing.distinct_deliveries(msgs), centers, tariffs)
+    return rate_messages(msgs if copies else routing.distinct_deliveries(msgs), centers, tariffs if prices is None else prices)
 
 
 def rated_columns(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:

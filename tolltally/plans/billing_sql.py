@@ -135,6 +135,20 @@ billable AS (
 )
 """
 
+# The same with prices from price_list, which has a row per client and prefix
+# that says itself whether the default contract sets the price.
+CLIENT_PRICED_CTE = (
+    RATED_FEED_CTE
+    .replace("WITH deliveries AS", """
+WITH tariffs AS (
+  SELECT 0 AS tariff_id, CAST(client_id AS INTEGER) AS client_id, prefix, supplier_id, service_plan_id, status_id,
+    cobilling, default_contract, rate_per_second
+  FROM price_list
+),
+deliveries AS""")
+    .replace("t1.tariff_id AS t1_id,", "t1.tariff_id AS t1_id, t1.default_contract AS t1_default,")
+    .replace("WHEN t1_id IS NOT NULL THEN false", "WHEN t1_id IS NOT NULL THEN t1_default"))
+
 MESSAGE_ROUTING_SQL = RATED_FEED_CTE + """
 SELECT seq, CASE WHEN starts_with(value, 'TICKET:') THEN 'ticket'
                  WHEN starts_with(value, 'CACHE:') THEN 'cache' ELSE 'unknown' END AS kind

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from tolltally.plans.billing_sql import RATED_FEED_CTE
+from tolltally.plans.billing_sql import CLIENT_PRICED_CTE, RATED_FEED_CTE
 
 # The five rollups over billable calls, in the shared (rollup, key, measures)
 # shape; the dimension columns are kept for the JSON rendering.
-ROLLUPS_CTE = RATED_FEED_CTE + r""",
+ROLLUPS_OF_BILLABLE = r""",
 r_plan AS (
   SELECT client_id, call_date, service_plan_id, sum(duration)::BIGINT AS duration,
          CAST(sum(cost) AS DECIMAL(28,6)) AS cost, count(*)::BIGINT AS quantity
@@ -80,6 +80,8 @@ delete_requests AS (SELECT * FROM range_requests WHERE action = 'delete'),
 scan_requests AS (SELECT * FROM range_requests WHERE action = 'scan')
 """
 
+ROLLUPS_CTE = RATED_FEED_CTE + ROLLUPS_OF_BILLABLE
+
 ROLLUP_SERVICE_PLAN_SQL = ROLLUPS_CTE + "SELECT * FROM r_plan"
 ROLLUP_SUPPLIER_SQL = ROLLUPS_CTE + "SELECT * FROM r_supplier"
 ROLLUP_CENTER_SQL = ROLLUPS_CTE + "SELECT * FROM r_center"
@@ -209,3 +211,39 @@ SELECT client_id, CAST(date_trunc('month', call_date) AS DATE) AS month, sum(qua
        CAST(ceil(sum(cost) * 10000) * 0.0001 AS DECIMAL(28,4)) AS cost_display
 FROM r_plan GROUP BY ALL
 """
+
+# Totals of a feed whose calls were then deleted or priced again by range.
+CORRECTED_TOTALS_SQL = CLIENT_PRICED_CTE.replace("billable AS (", """corrected AS (
+  SELECT c.* REPLACE (CASE WHEN EXISTS (
+      SELECT 1 FROM range_requests r WHERE r.action = 'rerate' AND r.client_id = c.client_id
+        AND c.call_date >= r.begin_date AND c.call_date < r.end_date)
+    THEN CAST(c.duration * coalesce(p.revised_rate, p.rate_per_second) AS DECIMAL(28,6)) ELSE c.cost END AS cost)
+  FROM calls c LEFT JOIN price_list p ON p.client_id = c.client_id AND p.prefix = left(c.dialed_number, 2)
+  WHERE NOT EXISTS (
+      SELECT 1 FROM range_requests r WHERE r.action = 'delete' AND r.client_id = c.client_id
+        AND c.call_date >= r.begin_date AND c.call_date < r.end_date)
+),
+billable AS (""").replace("FROM calls WHERE status_id = 1", "FROM corrected WHERE status_id = 1") + ROLLUPS_OF_BILLABLE + """
+SELECT rollup, rollup_key, duration, cost, quantity FROM all_rollups
+"""
+
+# Rows and cost of every stored table by day.
+STORE_CONTENTS_SQL = CLIENT_PRICED_CTE + ROLLUPS_OF_BILLABLE + """,
+arrivals AS (SELECT seq, CAST(timezone('UTC', ingest_ts) AS DATE) AS day FROM deliveries),
+rejects AS (
+  SELECT seq FROM billable WHERE service_plan_id IS NULL OR cost IS NULL
+  UNION ALL SELECT seq FROM billable WHERE supplier_id IS NULL OR service_plan_id IS NULL OR cost IS NULL
+  UNION ALL SELECT seq FROM billable WHERE center_id IS NULL OR cost IS NULL
+  UNION ALL SELECT seq FROM billable WHERE cobilling IS NULL OR default_contract IS NULL OR cost IS NULL
+  UNION ALL SELECT seq FROM billable WHERE origin_center_id IS NULL OR service_plan_id IS NULL OR cost IS NULL
+),
+contents AS (
+  SELECT 'archive' AS table_name, day, NULL AS cost
+  FROM (SELECT min(seq) AS seq FROM deliveries WHERE value IS NOT NULL GROUP BY value) JOIN arrivals USING (seq)
+  UNION ALL SELECT 'calls', call_date, cost FROM calls
+  UNION ALL SELECT 'errors', day, NULL FROM (
+    SELECT seq FROM billed WHERE bill_reason IS NOT NULL UNION ALL SELECT seq FROM rejects) JOIN arrivals USING (seq)
+  UNION ALL SELECT rollup, call_date, cost FROM all_rollups
+)
+SELECT table_name, day, count(*) AS row_count, CAST(sum(cost) AS DECIMAL(28,6)) AS cost FROM contents GROUP BY ALL
+"""

@@ -78,6 +78,18 @@ TARIFFS_SCHEMA = T.StructType([
     T.StructField("rate_per_second", T.DecimalType(12, 6)),
 ])
 
+PRICE_LIST_SCHEMA = T.StructType([
+    T.StructField("client_id", T.LongType()),
+    T.StructField("prefix", T.StringType()),
+    T.StructField("supplier_id", T.IntegerType()),
+    T.StructField("service_plan_id", T.IntegerType()),
+    T.StructField("status_id", T.IntegerType()),
+    T.StructField("cobilling", T.BooleanType()),
+    T.StructField("default_contract", T.BooleanType()),
+    T.StructField("rate_per_second", T.DecimalType(12, 6)),
+    T.StructField("revised_rate", T.DecimalType(12, 6)),
+])
+
 PLAN_TOTALS_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()),
     T.StructField("client_id", T.IntegerType()),
@@ -103,6 +115,7 @@ TABLE_SCHEMAS = {
     "drop_lines": DROP_LINES_SCHEMA,
     "centers": CENTERS_SCHEMA,
     "tariffs": TARIFFS_SCHEMA,
+    "price_list": PRICE_LIST_SCHEMA,
     "plan_totals": PLAN_TOTALS_SCHEMA,
     "range_requests": RANGE_REQUESTS_SCHEMA,
 }

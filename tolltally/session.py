@@ -74,6 +74,24 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return path
 
 
+#: Folders with names of their own that this process has made.
+_made: set[str] = set()
+
+
+def note_made(path: str) -> str:
+    """Remember a folder that this process is about to make, so that it may remove it."""
+    _made.add(path)
+    return path
+
+
+def remove_made(spark: SparkSession, path: str, inside: str = "") -> bool:
+    """Delete a folder that this process made, or the folder ``inside`` it; others stay."""
+    if path not in _made:
+        return False
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{inside}" if inside else path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def stage(df, name: str = "stage"):
     """Write ``df`` once to a fresh Parquet folder under the checkpoint folder
     and return it read back.

@@ -82,7 +82,9 @@ class BillingBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = self.store
-        load = load_id_for(batch, batch_id)
+        load = store.begin_load(spark, load_id_for(batch, batch_id))
+        if load is None:
+            return
         msgs = balanced(batch.where(F.col("value").isNotNull()).select("seq", "value", "ingest_ts")).distinct()
 
         if self.profile is None:
@@ -138,6 +140,7 @@ class BillingBatch:
             self._wrote(f"rollup_{spec.name}", batch_id)
 
         run_all([write_errors, *[lambda spec=spec: write_rollup(spec) for spec in self.rollups]])
+        store.end_load(spark, load)
 
 
 class ArchiveBatch:

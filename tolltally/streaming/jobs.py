@@ -10,20 +10,25 @@ session's checkpoint folder, and returns the resulting table.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tolltally.operators import rollups as R
 from tolltally.operators.accounts import account_writes, accounts_table
 from tolltally.operators.decoding import payload_text
-from tolltally.operators.rating import reference_profile, require_unique_reference
+from tolltally.operators.feeds import delivery_id, shared_plan_totals
+from tolltally.operators.rating import client_prices, reference_profile, require_unique_reference
 from tolltally.session import new_workspace
 from tolltally.sources.connectors import publish_to_topic
-from tolltally.sources.tables import read_table, stream_input_table
+from tolltally.schemas import MESSAGES_SCHEMA
+from tolltally.sources.tables import read_table, stream_input_table, stream_table
 from tolltally.streaming.billing import ArchiveBatch, BillingBatch, CacheBatch
+from tolltally.streaming.corrections import correct_ranges
 from tolltally.streaming.store import BillingStore
+from tolltally.streaming.versions import VersionedStore
 
 log = logging.getLogger(__name__)
 
@@ -70,9 +75,10 @@ def _records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("seq", F.col("text").alias("value"), F.col("arrival_ts").alias("ingest_ts"))
 
 
-def _billing_handler(spark: SparkSession, data_dir: str, store: BillingStore, rollups=(), **kw) -> BillingBatch:
+def _billing_handler(spark: SparkSession, data_dir: str, store: BillingStore, rollups=(),
+                     by_client: bool = False, **kw) -> BillingBatch:
     centers = read_table(spark, data_dir, "centers")
-    tariffs = read_table(spark, data_dir, "tariffs")
+    tariffs = client_prices(read_table(spark, data_dir, "price_list")) if by_client else read_table(spark, data_dir, "tariffs")
     profile = reference_profile(centers, tariffs)
     require_unique_reference(centers, tariffs, profile)
     return BillingBatch(store, centers, tariffs, rollups=rollups, profile=profile, **kw)
@@ -137,13 +143,13 @@ def stream_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _FailOnce:
-    """Fails the first time a chosen table has been written."""
+    """Fails the first time a chosen table has been written, in a chosen batch if one is given."""
 
-    def __init__(self, table: str):
-        self.table, self.fired = table, False
+    def __init__(self, table: str, batch_id: int | None = None):
+        self.table, self.batch_id, self.fired = table, batch_id, False
 
     def __call__(self, table: str, batch_id: int) -> None:
-        if table == self.table and not self.fired:
+        if table == self.table and self.batch_id in (None, batch_id) and not self.fired:
             self.fired = True
             raise RuntimeError(f"recovery drill: stopping after writing {table} in batch {batch_id}")
 
@@ -164,17 +170,74 @@ def billing_replay_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.rollup(spark, R.SERVICE_PLAN)
 
 
+def feed_in_batches(spark: SparkSession, data_dir: str, folder: str, batches: int) -> DataFrame:
+    """The message table as a stream of several micro-batches, by time of arrival."""
+    feed = read_table(spark, data_dir, "messages").repartitionByRange(batches, "ingest_ts")
+    feed.write.mode("overwrite").parquet(folder)
+    return stream_table(spark, folder, MESSAGES_SCHEMA, max_files_per_trigger=1)
+
+
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the billing stream, stop it, and start it again from saved
-    progress: nothing is read twice and nothing is skipped."""
+    """The billing stream stops in the middle of its second micro-batch, when
+    part of the tables is written. Started again from saved progress it
+    replays that batch and goes on; nothing is read twice or skipped."""
     ws = new_workspace(spark, "stream_resume")
-    store = BillingStore(f"{ws}/store")
-    handler = _billing_handler(spark, data_dir, store)
-    for _ in range(2):
-        run_until_done(_feed_stream(spark, data_dir), handler, f"{ws}/checkpoint")
+    store = VersionedStore(f"{ws}/store", rollups=())
+    feed = feed_in_batches(spark, data_dir, f"{ws}/feed", 3)
+    handler = _billing_handler(spark, data_dir, store, after_write=_FailOnce("calls", batch_id=1))
+    try:
+        run_until_done(feed, handler, f"{ws}/checkpoint")
+    except StreamingQueryException as stop:
+        log.info("billing stream stopped: %s; restarting from checkpoint", str(stop)[:200])
+    run_until_done(feed, handler, f"{ws}/checkpoint")
     return store.outcomes(spark).select("seq", "call_key", "reason")
 
 
+def live_store_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill the feed as a stream, then carry out the operators' range requests
+    in the tables that it filled; returns all totals."""
+    ws = new_workspace(spark, "live_store_corrections")
+    store = VersionedStore(f"{ws}/store")
+    run_until_done(_feed_stream(spark, data_dir), _billing_handler(spark, data_dir, store, R.ROLLUPS, by_client=True), f"{ws}/checkpoint")
+    prices = client_prices(read_table(spark, data_dir, "price_list"), revised=True)
+    correct_ranges(spark, store, read_table(spark, data_dir, "range_requests"), read_table(spark, data_dir, "centers"), prices)
+    return store.totals(spark)
+
+
+def stream_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill the feed in many micro-batches and fold the loads they leave, between
+    batches and at the end; returns rows and cost of each table by day."""
+    ws = new_workspace(spark, "stream_store_compaction")
+    store = VersionedStore(f"{ws}/store")
+    bill = _billing_handler(spark, data_dir, store, R.ROLLUPS, by_client=True)
+    folded: list[str] = []
+
+    def bill_and_fold(batch: DataFrame, batch_id: int) -> None:
+        bill(batch, batch_id)
+        store.remove(batch.sparkSession, folded)  # of the fold before, which no reader uses by now
+        folded[:] = store.fold(batch.sparkSession, fewest=2)
+
+    run_until_done(feed_in_batches(spark, data_dir, f"{ws}/feed", 4), bill_and_fold, f"{ws}/checkpoint")
+    store.remove(spark, [*folded, *store.fold(spark, whole=True)])
+    return store.daily_contents(spark)
+
+
+def bill_feeds_together(spark: SparkSession, data_dir: str, feeds: Sequence[DataFrame]) -> DataFrame:
+    """Bill several streams of messages into one store, a call that more than
+    one delivers once. Returns the daily service-plan totals and how many of
+    their calls every feed delivered.
+
+    Each feed has progress of its own. A ``seq`` found in two feeds is two
+    deliveries; the order in which feeds and batches arrive does not matter.
+    """
+    ws = new_workspace(spark, "bill_feeds_together")
+    store = BillingStore(f"{ws}/store")
+    bill = _billing_handler(spark, data_dir, store, by_client=True)
+    for number, feed in enumerate(feeds):
+        run_until_done(feed.withColumn("seq", delivery_id(F.col("seq"), number, len(feeds))), bill, f"{ws}/checkpoint-{number}")
+    return shared_plan_totals(store.calls(spark), store.read(spark, "ledger"), len(feeds))
+
+
 def stream_cache_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the cache table current from cache documents on the feed."""
     ws = new_workspace(spark, "stream_cache_sync")

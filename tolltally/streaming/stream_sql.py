@@ -7,7 +7,7 @@ whole table, so most of these are the batch statements.
 from __future__ import annotations
 
 from tolltally.plans.billing_sql import CALL_BILLING_SQL
-from tolltally.plans.rollup_sql import ROLLUP_SERVICE_PLAN_SQL
+from tolltally.plans.rollup_sql import CORRECTED_TOTALS_SQL, ROLLUP_SERVICE_PLAN_SQL, STORE_CONTENTS_SQL
 from tolltally.plans.table_sql import ACCOUNT_UPSERT_SQL, BULK_ARCHIVE_SQL, CACHE_UPSERT_SQL, RAW_ARCHIVE_SQL
 
 FEED_CALL_BILLING_SQL = CALL_BILLING_SQL
@@ -20,3 +20,5 @@ FEED_BULK_ARCHIVE_SQL = BULK_ARCHIVE_SQL
 FEED_MESSAGE_ARCHIVE_SQL = RAW_ARCHIVE_SQL
 SPOOL_TO_TOPIC_SQL = "SELECT file_name, line_no, line AS value FROM drop_lines"
 SOCKET_ECHO_SQL = "SELECT value FROM messages WHERE value IS NOT NULL"
+LIVE_STORE_CORRECTIONS_SQL = CORRECTED_TOTALS_SQL
+STREAM_STORE_COMPACTION_SQL = STORE_CONTENTS_SQL
