@@ -1,6 +1,7 @@
 """Token counts, stores, packing, fingerprints and toxicity on small made-up texts."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -16,7 +17,7 @@ from tolltally.llm.token_store import PerfectHash, read_tokens, write_token_stor
 from tolltally.llm.tokens import text_encoder
 
 ODD_TEXTS = [None, "", " ", "a", "  two  spaces \n", "tab\tand\r\nfeed", "é é ñ Überraschung.", "日本語。 テスト", "İst ΣΑΣ. 12.5",
-             "<|endoftext|> in a text<|endoftext|>", "it's. don't, x" * 40, "unbroken" * 3000, "some words, in a row.\n" * 900]
+             "<|endoftext|> in a text<|endoftext|>", "PARTİ. TATİLİ, KEDİ!", "ab\u095c. b\u0344,", "it's. don't, x" * 40, "unbroken" * 3000, "some words, in a row.\n" * 900]
 ROWS = [(i, t, 0, "x") for i, t in enumerate(ODD_TEXTS)] + [(3, "a", 0, "x"), (None, "no id", 0, "x")]
 SCHEMA = "doc_id long, text string, start long, id string"
 
@@ -39,6 +40,16 @@ def test_ids_equal_the_librarys_whole_or_in_chunks(name):
             assert np.concatenate(list(chunked_ids(encoder.tokenizer, text, 700, 30))).tolist() == library_ids(name, text)
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_ids_of_random_words_equal_the_librarys(name):
+    encoder, rng = text_encoder(tokenizer_file(name)), random.Random(1)
+    letters = [chr(c) for c in [*range(0xC0, 0x370), *range(0x900, 0x980), *range(0x1E00, 0x1F00), 0xFB01, 0xAC00, 0x1100, 0x1D400]]
+    marks = ["", ".", ",", "!?", ")", "-", "'s", " ", "\n", "\u0301", "a", "Z", "9"]
+    for _ in range(20_000):
+        text = "".join(rng.choice(marks) + rng.choice(letters) + rng.choice(marks) for _ in range(rng.randint(1, 3)))
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == library_ids(name, text), ascii(text)
+
+
 def test_counts_keep_every_row(docs):
     rows = count_tokens(docs, tokenizer_file(WORD_TOKENIZER), limit=100, chunk=5000).collect()
     assert sorted((r.n_tokens, r.n_bytes) for r in rows) == sorted(

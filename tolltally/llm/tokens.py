@@ -46,6 +46,7 @@ class TextEncoder(dict):
         self.lowers = self._library("A") == self._library("a")
         self.line_feed = self._library("\n")
         self.closings = lru_cache(maxsize=10_000)(self._library)
+        self.letter = lru_cache(maxsize=1_000)(self._is_letter)
         probes = [lead + w for w in ("word", "überraschung", "éàç", "thenation")
                   for lead in ({"", " "} if self.keeps_space else {""})]
         self.direct = all(self._letters(w) == self._library(w) for w in probes)
@@ -53,6 +54,11 @@ class TextEncoder(dict):
     def _library(self, text: str) -> bytes:
         return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _is_letter(self, char: str) -> bool:
+        """Whether a Latin character is still a letter at its end once the tokenizer has normalised it."""
+        normalizer = self.tokenizer.normalizer
+        return char < "ɐ" and char.isalpha() and (normalizer is None or normalizer.normalize_str(char)[-1:].isalpha())
+
     def _letters(self, word: str) -> bytes:
         """Ids of one word of Latin letters, straight from the merge model."""
         symbols = word.encode().decode("latin-1").translate(BYTE_CHARS)
@@ -60,7 +66,7 @@ class TextEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         head = word.rstrip(CLOSING)
-        if head != word and head[-1:].isalpha():
+        if head != word and head and self.letter(head[-1]):
             packed = self[head] + self.closings(word[len(head):])
         else:
             follows_line = self.keeps_space and word[:1] == "\n"

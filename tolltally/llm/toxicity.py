@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 WINDOW, STRIDE = 64, 48
 HIDDEN, INPUTS = 8, 6
 NGRAMS, NGRAM_SLOTS = (3, 4, 5), 1 << 17
-SAMPLE_WORDS = 4_096
 MARKS = ".,;:!?\"'()[]*%$&#"
 MAX_WORDS = 600_000
 #: Longer words are read in pieces, and n-grams taken from so many words at once, to bound memory.
@@ -215,26 +214,20 @@ def training_sample(labels: DataFrame, sample_rows: int = 2_000) -> DataFrame:
 
 
 def train_toxicity(sample: DataFrame) -> ToxicityModel:
-    """Train on a bounded sample of labelled texts (``id``, ``label``, ``text``),
-    of each on at most 4,096 evenly spread words. Null texts are left out.
+    """Train on a bounded sample of labelled texts (``id``, ``label``, ``text``).
+    Null texts are left out.
 
     The sample is halved: the inputs of either half use what the other half's
     words say, so the network learns how far to trust them. It trains on the
     most suspect window of each row and on further windows of clean rows.
     """
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["text"] = [" ".join(w if len(w := words_of(t)) <= SAMPLE_WORDS else
-                                      [x for s in np.linspace(0, len(w) - WINDOW, SAMPLE_WORDS // WINDOW).astype(int)
-                                       for x in w[s:s + WINDOW]]) for t in batch["text"]]
-            yield batch
-
     rows = sample.where(F.col("text").isNotNull()).select("id", F.col("label").cast("int").alias("label"), "text")
-    sample = rows.mapInPandas(spread, rows.schema).toPandas().sort_values("id")
+    sample = rows.toPandas().sort_values("id")
     labels = sample["label"].to_numpy(np.int64)
     if len(set(labels)) < 2:
         return ToxicityModel()
-    texts = [[w.strip(MARKS) or w[:1] for w in t.split()] for t in sample["text"]]
+    shared: dict[str, str] = {}  # one object per word, however often texts hold it
+    texts = [[shared.setdefault(w, w) for w in (w.strip(MARKS) or w[:1] for w in words_of(t))] for t in sample["text"]]
     half = np.arange(len(texts)) % 2
     parts = []
     for h in (0, 1):
