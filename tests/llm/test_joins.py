@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tolltally.llm import line_dedup
 from tolltally.llm.line_dedup import dedup_lines
 from tolltally.llm.ngram_join import ngram_components
 from tolltally.llm.url_rules import judge_urls
@@ -28,8 +29,12 @@ def alike(a, b, percent):
     return len(a & b) * 100 >= len(a | b) * percent
 
 
-def test_lines_that_match_an_earlier_one_go(spark, texts):
-    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, line string, at int")
+@pytest.mark.parametrize("reach", [None, 1])
+def test_lines_that_match_an_earlier_one_go(spark, texts, monkeypatch, reach):
+    if reach:  # lines are held against few others at first, and all words are dealt to several tasks
+        for name in ("EARLIEST", "BEFORE", "FOLLOWED", "HOT_LEVEL"):
+            monkeypatch.setattr(line_dedup, name, reach)
+    docs = spark.createDataFrame([(i, t, "x", 1, 7) for i, t in enumerate(texts)], "doc_id long, text string, removed string, id int, removed_lines int")
     found = {r.doc_id: r.text for r in dedup_lines(docs, percent=80).collect()}
     earlier = []
     for i, text in enumerate(texts):

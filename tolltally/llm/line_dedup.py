@@ -1,140 +1,252 @@
 """Removal of lines that repeat an earlier line of the corpus, or nearly do.
 
-An exact set-similarity join over the words of lines, in DataFrame functions
-alone. Words are ordered by rarity, so a line's first few words are rare, and
-two lines with enough words in common must share one of them (prefix filter).
-Lines that meet must also be of similar length, have room for enough common
-words after the one they share (positional filter), and hold sets whose
-parity bits differ in few places. The Jaccard similarity of what is left is
-computed from the words, and of each match the later line goes.
+An exact set-similarity join over the words of lines. Words are ordered by
+rarity, so a line's first few words are rare, and two lines with enough words
+in common must share one of them (prefix filter). Lines that meet must also be
+of similar length, have room for enough common words after the one they share
+(positional filter), and hold sets whose parity bits differ in few places. The
+Jaccard similarity of what is left is computed from the words, and of each
+match the later line goes.
+
+Words stand as 64-bit hashes. Lines that share a word are held against the
+earliest ones and those just before them, and meet all others only if none of
+these matches. So large groups of near copies cost in proportion to their size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tolltally.llm.slot_counts import PARTS, pack_counts, total_counts
+from tolltally.llm.words import MIX, hashed_words, scramble
 from tolltally.session import stage
 
-RARITY_SLOTS, ID_SLOTS = 1 << 16, 1 << 16
-FIELDS = ("at", "size", "place", "bits")
-#: Earlier lines of each shared word that a line is held against first.
-FIRST_LINES = 4
-
-
-def byte_table(values: DataFrame, slots: int) -> Column:
-    """A literal of one byte per slot from rows (``slot``, ``byte``: one ASCII
-    character), "0" where there is none. Its size does not depend on the data."""
-    filled = (values.sparkSession.range(slots).withColumnRenamed("id", "slot").join(values, "slot", "left")
-              .select(F.struct("slot", F.coalesce("byte", F.lit("0")).alias("byte")).alias("s")))
-    rows = F.transform(F.array_sort(F.collect_list("s")), lambda s: s["byte"])
-    return F.lit(bytearray(filled.agg(F.array_join(rows, "")).first()[0].encode()))
-
-
-def look_up(table: Column, slot: Column) -> Column:
-    return F.substring(table, (slot + 1).cast("int"), 1)
-
-
-def slot_of(value: Column, slots: int) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(slots))
-
-
-def line_words(docs: DataFrame, least_words: int) -> DataFrame:
-    """Lines of at least ``least_words`` words: ``words``, the distinct ones in lower
-    case, and ``at``: document id, line number and a hash of the set of words."""
-    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.array_remove(F.split(F.lower("content"), r"\s+"), "")
-    whole = F.xxhash64(F.sort_array("words"))
-    return (lines.select("id", "line", words.alias("words")).where(F.size("words") >= least_words)
-            .withColumn("words", F.array_distinct("words")).select(F.struct("id", "line", whole.alias("set")).alias("at"), "words"))
-
-
-def word_rarity(lines: DataFrame) -> Column:
-    """Per slot of word hashes the magnitude of its count over all lines, as a letter."""
-    counts = lines.select(F.explode("words").alias("word")).groupBy(slot_of(F.col("word"), RARITY_SLOTS).alias("slot")).count()
-    return byte_table(counts.select("slot", F.char(F.lit(65) + F.floor(F.log2("count"))).alias("byte")), RARITY_SLOTS)
-
-
-def least_common(size: Column, percent: int) -> Column:
-    """Fewest common words of a line and another so similar."""
-    return F.ceil(size * percent / 100)
-
-
-def marked_lines(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
-    """Each line's place, size, parity bits and rarest words, as hashes."""
-    ordered = F.array_sort(F.transform("words", lambda w: F.struct(
-        look_up(rarity, slot_of(w, RARITY_SLOTS)).alias("rarity"), F.hash(w).alias("word"))))
-    size = F.size("words")
-    bits = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(w), F.lit(64)))))
-    rarest = F.slice(ordered, F.lit(1), (size - least_common(size, percent) + 1).cast("int"))
-    return lines.select("at", size.alias("size"), bits.alias("bits"), F.transform(rarest, lambda w: w["word"]).alias("rarest"))
-
-
-def may_match(a: dict[str, Column], b: dict[str, Column], percent: int) -> Column:
-    """The length, positional and parity filters; no similar pair fails them."""
-    common = F.ceil((a["size"] + b["size"]) * percent / (100 + percent))
-    room = F.least(a["size"] - a["place"], b["size"] - b["place"])
-    return ((F.least(a["size"], b["size"]) * 100 >= F.greatest(a["size"], b["size"]) * percent) & (room >= common)
-            & (F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= a["size"] + b["size"] - 2 * common))
-
-
-def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``later``, ``earlier``) of lines that may match and share a rare word.
-
-    Against each of its rare words a line is first held against the earliest
-    lines with that word. Only where none of them may match, it meets all
-    earlier lines, so a large group of near copies makes pairs in proportion
-    to its size.
-    """
-    entries = word_entries(sets).repartition("word")
-    upward = Window.partitionBy("word").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    own = {f: F.col(f) for f in FIELDS}
-    firsts = [F.nth_value(F.struct(*FIELDS), n).over(upward) for n in range(1, FIRST_LINES + 1)]
-    held = entries.withColumn("firsts", F.array(*firsts)).withColumn("near", F.filter("firsts", lambda e: F.coalesce(
-        (e["at"] < F.col("at")) & may_match(own, {f: e[f] for f in FIELDS}, percent), F.lit(False))))
-    direct = held.select(F.col("at").alias("later"), F.explode("near.at").alias("earlier"))
-    return direct.union(earlier_matches(held.where(F.size("near") == 0), entries, percent)).distinct()
-
-
-def word_entries(sets: DataFrame) -> DataFrame:
-    return sets.select("at", "size", "bits", F.posexplode("rarest").alias("place", "word"))
-
-
-def earlier_matches(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs of entries of ``left`` with earlier ones of ``right`` that share a word and may match."""
-    sides = [{f: F.col(f"{s}.{f}") for f in FIELDS} for s in "ab"]
-    on = (F.col("a.word") == F.col("b.word")) & (F.col("b.at") < F.col("a.at")) & may_match(*sides, percent)
-    return left.alias("a").join(right.alias("b"), on).select(F.col("a.at").alias("later"), F.col("b.at").alias("earlier"))
-
-
-def judge_pairs(pairs: DataFrame, docs: DataFrame, least_words: int, percent: int) -> DataFrame:
-    """The pairs, with ``alike``: whether their Jaccard similarity, from the words themselves, is enough."""
-    sides = pairs.select(F.explode(F.array("later", "earlier")).alias("at"))
-    slots = sides.select(slot_of(F.col("at.id"), ID_SLOTS).alias("slot"), F.lit("1").alias("byte")).distinct()
-    likely = docs.where(look_up(byte_table(slots, ID_SLOTS), slot_of(F.col("id"), ID_SLOTS)) == F.lit(bytearray(b"1")))
-    words = stage(line_words(likely, least_words).select("at.set", "words")
-                  .join(sides.select("at.set").distinct(), "set", "left_semi").dropDuplicates(["set"]), "line-words")
-    both = (pairs.join(words.toDF("set", "a"), F.col("later.set") == F.col("set")).drop("set")
-            .join(words.toDF("set", "b"), F.col("earlier.set") == F.col("set")))
-    common = F.size(F.array_intersect("a", "b"))
-    return both.select("later", "earlier", (common * 100 >= (F.size("a") + F.size("b") - common) * percent).alias("alike"))
-
-
-def near_repeats(sets: DataFrame, docs: DataFrame, least_words: int, percent: int) -> DataFrame:
-    """The sets of words (``set``) that are similar to that of an earlier line."""
-    judged = stage(judge_pairs(stage(candidate_pairs(sets, percent), "line-pairs"), docs, least_words, percent), "line-matches")
-    found = judged.where("alike").select("later.set")
-    # a line may match none of the earliest lines it was held against: it meets all others
-    open_lines = stage(judged.groupBy(F.col("later").alias("at")).agg(F.max("alike").alias("alike"))
-                       .where("not alike").select("at"), "open-lines")
-    if not open_lines.isEmpty():
-        left = word_entries(sets.join(open_lines, "at", "left_semi"))
-        more = (earlier_matches(left, word_entries(sets), percent).distinct()
-                .join(judged.select("later", "earlier"), ["later", "earlier"], "left_anti"))
-        found = found.union(judge_pairs(stage(more, "more-line-pairs"), docs, least_words, percent)
-                            .where("alike").select("later.set"))
-    return found.distinct()
+#: Words are counted in so many slots, which separate the rare ones of a large corpus.
+SLOT_BITS = 22
+BLOCK_CHARS = 1 << 20
+#: Earliest lines and lines just before that each line is held against per shared word, and matches to follow up.
+EARLIEST, BEFORE, FOLLOWED = 4, 256, 3
+#: A word in more lines than 2 to this power is dealt to several tasks.
+HOT_LEVEL = 13
+MAX_SEEN = 1_000_000
+
+
+@dataclass
+class LineSets:
+    """The sets of words of lines, one after another. ``words`` are those of line 0, then 1 and so on."""
+    text: np.ndarray
+    line: np.ndarray
+    size: np.ndarray
+    words: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.size) - self.size
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each set, which stands for all lines that have it."""
+        mixed = np.bitwise_xor.reduceat(scramble(self.words + MIX), self.starts) if len(self.size) else self.words
+        return scramble(mixed ^ self.size.astype(np.uint64)).view(np.int64)
+
+    def parity(self) -> np.ndarray:
+        """Of each of 64 classes of words whether the set holds an odd number."""
+        bits = np.uint64(1) << (self.words & np.uint64(63))
+        return (np.bitwise_xor.reduceat(bits, self.starts) if len(self.size) else bits).view(np.int64)
+
+
+def line_sets(texts: list[str], least_words: int) -> LineSets:
+    """The lines of at least ``least_words`` words, with their distinct words."""
+    data = np.frombuffer("\n".join(texts).lower().encode("utf-8", "surrogatepass"), np.uint8)
+    words, at = hashed_words(data)
+    line = np.searchsorted(np.flatnonzero(data == 10), at)
+    long = np.bincount(line)[line] >= least_words if len(line) else line > 0
+    words, line = words[long], line[long]
+    order = np.lexsort((words, line))
+    words, line = words[order], line[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+    words, line = words[new], line[new]
+    lines, size = np.unique(line, return_counts=True)
+    before = np.cumsum([0, *[t.count("\n") + 1 for t in texts]])
+    text = np.searchsorted(before, lines, "right") - 1
+    return LineSets(text, lines - before[text], size, words)
+
+
+def blocks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
+    """The texts in stretches of limited length, each with the place of its first."""
+    start, chars = 0, 0
+    for i, text in enumerate(texts):
+        chars += len(text or "")
+        if chars >= BLOCK_CHARS or i == len(texts) - 1:
+            yield start, [t or "" for t in texts[start:i + 1]]
+            start, chars = i + 1, 0
+
+
+def word_levels(docs: DataFrame, least_words: int) -> np.ndarray:
+    """Per slot of word hashes the magnitude of its count over all lines, as a power of two."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for _, texts in blocks(batch["text"].tolist()):
+                slots = line_sets(texts, least_words).words >> np.uint64(64 - SLOT_BITS)
+                counts += np.bincount(slots.astype(np.int64), minlength=len(counts))
+        yield pack_counts(counts)
+
+    parts = stage(docs.select("text").mapInPandas(count, PARTS), "word-counts")
+    return np.log2(np.maximum(total_counts(parts, 1 << SLOT_BITS), 1)).astype(np.uint8)
+
+
+def rarest_words(sets: LineSets, levels: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """The words to find each line by: which line, the word, its place in order of rarity, and its level."""
+    level = levels[(sets.words >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
+    of = np.repeat(np.arange(len(sets.size)), sets.size)
+    order = np.lexsort((sets.words, level, of))
+    place = np.arange(len(of)) - sets.starts[of]
+    needed = place < (sets.size + sets.size * percent // -100 + 1)[of]
+    shared = level[order] > 0  # no other line has a word that is counted once
+    chosen = needed & shared
+    return of[chosen], sets.words[order][chosen], place[chosen], level[order][chosen]
+
+
+def marked_lines(docs: DataFrame, levels: np.ndarray, percent: int, least_words: int) -> DataFrame:
+    """A row (``id``, ``line``, ``set``) per line with ``size`` 0, and for each set and task one per rare word
+    with ``size``, ``bits``, ``word``, its ``place`` and the number of ``parts`` among which it is dealt."""
+    table = docs.sparkSession.sparkContext.broadcast(levels.tobytes())
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, seen = np.frombuffer(table.value, np.uint8), set()
+        for batch in batches:
+            for first, texts in blocks(batch.column("text").to_pylist()):
+                sets = line_sets(texts, least_words)
+                hashes, bits, every = sets.hashes(), sets.parity(), np.arange(len(sets.size))
+                new = np.array([h not in seen and not seen.add(h) for h in hashes.tolist()], bool)
+                if len(seen) > MAX_SEEN:  # a set may then be indexed twice
+                    seen.clear()
+                of, words, place, level = rarest_words(sets, known, percent)
+                fresh = new[of] if len(of) else of > 0
+                of, words, place, level = of[fresh], words[fresh], place[fresh], level[fresh]
+                none = np.zeros(len(every), np.int64)
+                parts = 1 << np.maximum(level.astype(np.int64) - HOT_LEVEL + 1, 0)
+                which = np.concatenate([every, of])
+                yield pa.record_batch({
+                    "id": batch.column("id").take(pa.array(first + sets.text[which])), "line": pa.array(sets.line[which].astype(np.int32)),
+                    "set": pa.array(hashes[which]), "size": pa.array(np.concatenate([none, sets.size[of]]).astype(np.int32)),
+                    "bits": pa.array(np.concatenate([none, bits[of]])), "word": pa.array(np.concatenate([none, words.view(np.int64)])),
+                    "place": pa.array(np.concatenate([none, place]).astype(np.int32)), "parts": pa.array(np.concatenate([none, parts]).astype(np.int32))})
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return stage(docs.mapInArrow(mark, f"id {kind}, line int, set long, size int, bits long, word long, place int, parts int"), "lines")
+
+
+def may_match(a: pd.DataFrame, b: pd.DataFrame, percent: int) -> np.ndarray:
+    """The length, positional and parity filters; no similar pair fails them at the first word it shares."""
+    both = a["size"] + b["size"]
+    common = -(both * percent // -(100 + percent))
+    room = np.minimum(a["size"] - a["place"], b["size"] - b["place"])
+    differ = np.bitwise_count((a["bits"] ^ b["bits"]).view(np.uint64))
+    return ((np.minimum(a["size"], b["size"]) * 100 >= np.maximum(a["size"], b["size"]) * percent) & (room >= common)
+            & (differ <= both - 2 * common) & (a["set"] != b["set"]))
+
+
+FIELDS = ("word", "part", "set", "size", "bits", "place")
+
+
+def candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets (``a``, ``b``) that share a rare word and may match. A set for which more
+    may be found than it was held against is paired with itself."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept, kept_rank = {f: np.zeros(0, np.int64) for f in FIELDS}, np.zeros(0, np.int64)
+        for batch in batches:
+            rows = {f: np.concatenate([kept[f], batch[f].to_numpy(np.int64)]) for f in FIELDS}
+            n, old = len(rows["word"]), len(kept_rank)
+            head = np.ones(n, bool)
+            head[1:] = (rows["word"][1:] != rows["word"][:-1]) | (rows["part"][1:] != rows["part"][:-1])
+            first = np.maximum.accumulate(np.where(head, np.arange(n), 0))
+            rank = np.arange(n) - first
+            if old:  # the lines of the last word may go on
+                going = np.flatnonzero(first == 0)
+                rank[going] = np.append(kept_rank, kept_rank[-1] + 1 + np.arange(len(going) - old))
+            found, pairs = np.zeros(n, np.int64), []
+
+            def hold(at: np.ndarray, against: np.ndarray) -> None:
+                hit = may_match({f: v[at] for f, v in rows.items()}, {f: v[against] for f, v in rows.items()}, percent)
+                found[at[hit]] += 1
+                pairs.append((rows["set"][at[hit]], rows["set"][against[hit]]))
+
+            left = np.arange(old, n)
+            for i in range(EARLIEST):
+                at = left[left - first[left] > i]
+                hold(at, first[at] + i)
+            for back in range(1, BEFORE + 1):
+                left = left[(left - first[left] >= back + EARLIEST) & (found[left] < FOLLOWED)]
+                if not len(left):
+                    break
+                hold(left, left - back)
+            new = np.arange(old, n)
+            more = rows["set"][new[(found[new] >= FOLLOWED) | (rank[new] > EARLIEST + BEFORE) | (rows["part"][new] >= 0)]]
+            a, b = (np.concatenate([*side, more]) for side in zip(*pairs))
+            yield pd.DataFrame({"a": a, "b": b})
+            last = first[-1] if n else 0
+            stay = np.arange(last, n)
+            stay = stay if len(stay) <= EARLIEST + BEFORE else np.concatenate([stay[:EARLIEST], stay[-BEFORE:]])
+            kept, kept_rank = {f: v[stay] for f, v in rows.items()}, rank[stay]
+
+    # a word in a single part has part -1
+    part = F.when(F.col("parts") > 1, F.pmod("set", F.col("parts"))).otherwise(F.lit(-1)).cast("int")
+    dealt = entries.withColumn("part", part).repartition("word", "part").sortWithinPartitions("word", "part", "id", "line")
+    return stage(dealt.select(*FIELDS).mapInPandas(compare, "a long, b long").distinct(), "line-pairs")
+
+
+def matching_pairs(pairs: DataFrame, docs: DataFrame, least_words: int, percent: int) -> DataFrame:
+    """Those of the pairs whose Jaccard similarity, from the words themselves, is enough."""
+    sets = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    slot = F.shiftrightunsigned("set", 64 - SLOT_BITS)
+    wanted = np.zeros(1 << SLOT_BITS, bool)
+    wanted[sets.select(slot.cast("int").alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    table = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted).tobytes())
+
+    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        likely, seen = np.unpackbits(np.frombuffer(table.value, np.uint8)).astype(bool), set()
+        for batch in batches:
+            for _, texts in blocks(batch["text"].tolist()):
+                found = line_sets(texts, least_words)
+                hashes = found.hashes()
+                chosen = np.array([i for i in np.flatnonzero(likely[(hashes.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)])
+                                   if hashes[i] not in seen and not seen.add(hashes[i])], np.int64)
+                if len(seen) > MAX_SEEN:
+                    seen.clear()
+                words = [found.words[s:s + n].view(np.int64) for s, n in zip(found.starts[chosen], found.size[chosen])]
+                yield pd.DataFrame({"set": hashes[chosen], "words": pd.Series(words, dtype=object)})
+
+    known = docs.select("text").mapInPandas(words, "set long, words array<long>").join(sets, "set", "left_semi").dropDuplicates(["set"])
+    known = stage(known, "line-words")
+    both = pairs.join(known.toDF("a", "a_words"), "a").join(known.toDF("b", "b_words"), "b")
+    common = F.size(F.array_intersect("a_words", "b_words"))
+    return stage(both.where(common * 100 >= (F.size("a_words") + F.size("b_words") - common) * percent).select("a", "b"), "line-matches")
+
+
+def unseen_pairs(entries: DataFrame, open_sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of an open set with any other that share a rare word and may match."""
+    left = entries.join(open_sets, "set", "left_semi").alias("x")
+    size, place, bits = ([F.col(f"{s}.{f}") for s in "xy"] for f in ("size", "place", "bits"))
+    common = F.ceil((size[0] + size[1]) * percent / (100 + percent))
+    fits: Column = ((F.least(*size) * 100 >= F.greatest(*size) * percent) & (F.least(size[0] - place[0], size[1] - place[1]) >= common)
+                    & (F.bit_count(bits[0].bitwiseXOR(bits[1])) <= size[0] + size[1] - 2 * common))
+    on = (F.col("x.word") == F.col("y.word")) & (F.col("x.set") != F.col("y.set")) & fits
+    return left.join(entries.alias("y"), on).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
+
+
+def later_sets(matches: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The sets (``set``) whose first line comes after that of a set they match."""
+    ends = matches.join(firsts.toDF("a", "a_first"), "a").join(firsts.toDF("b", "b_first"), "b")
+    return ends.select(F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b")).alias("set")).distinct()
 
 
 def dedup_lines(docs: DataFrame, percent: int = 80, least_words: int = 5,
@@ -146,17 +258,25 @@ def dedup_lines(docs: DataFrame, percent: int = 80, least_words: int = 5,
     ``least_words`` words stay. Lines are in order of document id,
     null first, and place. Rows that share an id count as one document, whose
     lines stay where they are equal in place and words. Null texts stay null.
+    A column ``removed_lines`` that ``docs`` has is replaced.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    words = line_words(texts, least_words)
-    lines = stage(marked_lines(words, word_rarity(words), percent), "lines")
-    sets = stage(lines.groupBy("at.set", "size", "bits").agg(F.min("at").alias("at"), F.first("rarest").alias("rarest"))
-                 .drop("set"), "line-sets")
-    near = near_repeats(sets, texts, least_words, percent).withColumn("near", F.lit(True))
-    firsts = stage(sets.select("at.set", F.col("at").alias("first")).join(near, "set", "left"), "first-lines")
-    removed = (lines.select("at.set", "at").join(firsts, "set").where("near or at > first")
-               .groupBy("at.id").agg(F.collect_set("at.line").alias("removed_at")).withColumnRenamed("id", "removed_id"))
-    gone = F.coalesce("removed_at", F.array().cast("array<int>"))
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, n: ~F.array_contains(gone, n)), "\n")
-    return (docs.join(removed, docs[id_col].eqNullSafe(F.col("removed_id")), "left")
-            .select(*(kept.alias(c) if c == text_col else docs[c] for c in docs.columns), F.size(gone).alias("removed_lines")))
+    marked = marked_lines(texts, word_levels(texts, least_words), percent, least_words)
+    lines, entries = marked.where("size = 0").select("id", "line", "set"), marked.where("size > 0")
+    firsts = stage(lines.groupBy("set").agg(F.min(F.struct("id", "line")).alias("first")), "first-lines")
+    candidates = candidate_pairs(entries, percent)
+    pairs = candidates.where("a <> b")
+    later = stage(later_sets(matching_pairs(pairs, texts, least_words, percent), firsts), "later-sets")
+    open_sets = stage(candidates.where("a = b").select(F.col("a").alias("set")).join(later, "set", "left_anti"), "open-sets")
+    if not open_sets.isEmpty():
+        unseen = stage(unseen_pairs(entries, open_sets, percent).join(pairs, ["a", "b"], "left_anti"), "more-line-pairs")
+        later = later.union(later_sets(matching_pairs(unseen, texts, least_words, percent), firsts)).distinct()
+    near = firsts.join(later.withColumn("near", F.lit(True)), "set", "left")
+    removed = (lines.join(near, "set").where(F.col("near") | (F.struct("id", "line") > F.col("first")))
+               .groupBy("id").agg(F.collect_set("line").alias("removed")))
+    gone = F.coalesce("removed", F.array().cast("array<int>"))
+    kept = F.array_join(F.filter(F.split(F.col(f"row.{text_col}"), "\n"), lambda _, n: ~F.array_contains(gone, n)), "\n")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own"))
+    return (rows.join(removed, F.col("own").eqNullSafe(F.col("id")), "left")
+            .select(*[kept.alias(c) if c == text_col else F.col(f"row.{c}") for c in docs.columns if c != "removed_lines"],
+                    F.size(gone).alias("removed_lines")))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,11 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tolltally.llm.components import connected_components
-from tolltally.llm.line_dedup import byte_table, look_up, slot_of
+from tolltally.llm.words import MIX, hashed_words, scramble
 from tolltally.session import stage
 
-MIX = np.uint64(0x9E3779B97F4A7C15)
-BASE = 0xD6E8FEB86659FD93
 #: N-grams are counted in so many slots, by segments; the counts' size does not grow with the data.
 SLOTS, SEGMENT = 1 << 24, 1 << 18
 FREQUENT = 48
@@ -36,33 +34,26 @@ PARITY, FINE_PARITY = 256, 4096
 ID_SLOTS = 1 << 16
 
 
-@cache
-def powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to ``n`` - 1, modulo 2 ** 64."""
-    factors = np.full(n, base, np.uint64)
-    factors[0] = 1
-    return np.cumprod(factors, dtype=np.uint64)
+def byte_table(values: DataFrame, slots: int) -> Column:
+    """A literal of one byte per slot from rows (``slot``, ``byte``: one ASCII
+    character), "0" where there is none. Its size does not depend on the data."""
+    filled = (values.sparkSession.range(slots).withColumnRenamed("id", "slot").join(values, "slot", "left")
+              .select(F.struct("slot", F.coalesce("byte", F.lit("0")).alias("byte")).alias("s")))
+    rows = F.transform(F.array_sort(F.collect_list("s")), lambda s: s["byte"])
+    return F.lit(bytearray(filled.agg(F.array_join(rows, "")).first()[0].encode()))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word, in text order, from one running sum over the bytes."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
-    edges = np.flatnonzero(np.diff(BLANK[data], prepend=True, append=True))
-    starts, ends = edges[::2], edges[1::2]
-    n = 1 << len(data).bit_length()
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * powers(BASE, n)[:len(data)], out=sums[1:])
-    return (sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), n)[starts]
+def look_up(table: Column, slot: Column) -> Column:
+    return F.substring(table, (slot + 1).cast("int"), 1)
 
 
-def scramble(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * MIX
-    return x ^ (x >> np.uint64(29))
+def slot_of(value: Column, slots: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(slots))
 
 
-#: Which bytes are white space between words, and a number for each byte.
-BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-BYTE_CODES = scramble(np.arange(1, 257, dtype=np.uint64) * MIX)
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word, in text order, A-Z taken as a-z."""
+    return hashed_words(np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8))[0]
 
 
 def ngram_set(text: str | None, size: int) -> np.ndarray:
