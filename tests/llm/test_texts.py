@@ -166,7 +166,7 @@ def test_frequent_ngrams_are_found_by_their_runs():
         a, b = np.unique(base), np.unique(other)
         common = len(np.intersect1d(a, b))
         if 100 * common >= 90 * (len(a) + len(b) - common):
-            keys = [ngram_join.index_keys(s, frequent, 90)[0] for s in (a, b)]
+            keys = [ngram_join.index_keys(s, frequent, np.zeros_like(frequent), 90)[0] for s in (a, b)]
             assert len(np.intersect1d(*keys))
 
 

@@ -77,8 +77,9 @@ def set_hashes(sets: list[np.ndarray]) -> pd.Series:
     return pd.Series([set_hash(s) if len(s) else None for s in sets], dtype="Int64")
 
 
-def index_keys(grams: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The index keys of a set and the number of its rare n-grams.
+def index_keys(grams: np.ndarray, frequent: np.ndarray, single: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The index keys of a set and the number of its rare n-grams. N-grams that no
+    other document has lead nowhere and are left out.
 
     With at least ``percent`` of n-grams in common, fewer than ``head`` n-grams
     of the set are not common; the first ``head`` hold a common one. If all of
@@ -86,10 +87,11 @@ def index_keys(grams: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[n
     the frequent ones, so of the first 2 * (apart + 1) two neighbours are
     common and neighbours in both sets.
     """
-    often = frequent[(grams >> np.uint64(40)).astype(np.int64)]
+    slots = (grams >> np.uint64(40)).astype(np.int64)
+    often = frequent[slots]
     rare, common = grams[~often], grams[often]
     head = len(grams) - -(-len(grams) * percent // 100) + 1
-    keys = [rare[:head]]
+    keys = [rare[:head][~single[slots[~often][:head]]]]
     if len(rare) < head:
         apart = max(0, len(grams) * (100 - percent) // percent - len(rare))
         run = common[:2 * (apart + 1)]
@@ -123,25 +125,27 @@ def summaries(docs: DataFrame, size: int) -> DataFrame:
     return stage(docs.mapInPandas(summarise, f"id {kind}, node long, grams long, segment int, counts binary"), "ngram-sets")
 
 
-def frequent_slots(counted: DataFrame) -> bytes:
-    """A bit per slot: whether its n-grams are frequent, for the whole corpus."""
+def slot_bits(counted: DataFrame) -> tuple[bytes, bytes]:
+    """Two bits per slot: whether its n-grams are frequent in the whole corpus, and whether they occur once."""
     def add(part: pd.DataFrame) -> pd.DataFrame:
         total = reduce(np.add, (np.frombuffer(zlib.decompress(c), np.uint16).astype(np.int64) for c in part["counts"]))
         often = total > FREQUENT + 2 * total.mean()
-        return pd.DataFrame({"segment": part["segment"][:1], "often": [np.packbits(often).tobytes()]})
+        return pd.DataFrame({"segment": part["segment"][:1], "often": [np.packbits(often).tobytes()],
+                             "once": [np.packbits(total == 1).tobytes()]})
 
-    rows = counted.where("segment is not null").groupBy("segment").applyInPandas(add, "segment int, often binary").collect()
-    found = {r["segment"]: bytes(r["often"]) for r in rows}
-    return b"".join(found.get(i, bytes(SEGMENT // 8)) for i in range(SLOTS // SEGMENT))
+    rows = counted.where("segment is not null").groupBy("segment").applyInPandas(add, "segment int, often binary, once binary").collect()
+    found = {r["segment"]: (bytes(r["often"]), bytes(r["once"])) for r in rows}
+    often, once = zip(*(found.get(i, (bytes(SEGMENT // 8),) * 2) for i in range(SLOTS // SEGMENT)))
+    return b"".join(often), b"".join(once)
 
 
-def index_entries(docs: DataFrame, often: bytes, size: int, percent: int) -> DataFrame:
+def index_entries(docs: DataFrame, bits: tuple[bytes, bytes], size: int, percent: int) -> DataFrame:
     """The index: ``key``, ``node``, ``grams``, ``rare`` and parity bits, once per set and task."""
-    frequent_bits = docs.sparkSession.sparkContext.broadcast(often)
+    table = docs.sparkSession.sparkContext.broadcast(bits)
 
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = set()
-        frequent = np.unpackbits(np.frombuffer(frequent_bits.value, np.uint8)).astype(bool)
+        frequent, single = (np.unpackbits(np.frombuffer(b, np.uint8)).astype(bool) for b in table.value)
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 rows = []
@@ -149,7 +153,7 @@ def index_entries(docs: DataFrame, often: bytes, size: int, percent: int) -> Dat
                     grams = ngram_set(text, size)
                     if len(grams) and (node := set_hash(grams)) not in seen:
                         seen.add(node)
-                        keys, rare = index_keys(grams, frequent, percent)
+                        keys, rare = index_keys(grams, frequent, single, percent)
                         rows.append((keys, node, len(grams), rare, *parity(grams)))
                 if rows:
                     keys, *others = zip(*rows)
@@ -234,10 +238,10 @@ def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90, id_col:
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     counted = summaries(docs, size)
     sets = counted.where("segment is null").select("id", "node", "grams")
-    often = frequent_slots(counted)
+    bits = slot_bits(counted)
     by_key = Window.partitionBy("key").orderBy("rare", "node")
     fields = ENTRY[1:]
-    met = (index_entries(docs, often, size, percent)
+    met = (index_entries(docs, bits, size, percent)
            .withColumns({"first": F.first(F.struct(*fields)).over(by_key.rowsBetween(Window.unboundedPreceding, 0)),
                          "before": F.lag("node").over(by_key), "after": F.lead("node").over(by_key)})
            .where("before <> node or after <> node").drop("before", "after"))
