@@ -3,6 +3,11 @@
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps,
 the last one their places in training sequences. Every stage reads what the
 one before it has written.
+
+Documents with a null or empty text pass all stages, as do those without an id.
+Repeated rows share their fate, since decisions are made by id. An empty table
+stays empty. Columns beyond ``doc_id`` and ``text`` are handed on as they are,
+whatever their names; ``n_chars``, where there is one, follows the text.
 """
 
 from __future__ import annotations
@@ -21,7 +26,8 @@ from tolltally.session import stage
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose id is not among ``ids``; those without an id stay."""
-    return docs.join(ids.select(F.col("doc_id").alias("dropped_id")).distinct(), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    dropped = ids.select("doc_id").distinct()
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,8 +40,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Remove lines that repeat an earlier one, and documents of which nothing is left."""
     cleaned = dedup_lines(docs)
     kept = cleaned.where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
-    changed = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        changed = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        kept = kept.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
