@@ -30,12 +30,12 @@ from tolltally.session import stage
 
 #: Words are counted in so many slots, which separate the rare ones of a large corpus.
 SLOT_BITS = 22
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 #: Earliest lines and lines just before that each line is held against per shared word, and matches to follow up.
 EARLIEST, BEFORE, FOLLOWED = 4, 256, 3
 #: A word in more lines than 2 to this power is dealt to several tasks.
 HOT_LEVEL = 13
-MAX_SEEN = 1_000_000
+MAX_SEEN = 200_000
 
 
 @dataclass
@@ -92,11 +92,12 @@ def blocks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
 def word_levels(docs: DataFrame, least_words: int) -> np.ndarray:
     """Per slot of word hashes the magnitude of its count over all lines, as a power of two."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        counts = np.zeros(1 << SLOT_BITS, np.uint32)
         for batch in batches:
             for _, texts in blocks(batch["text"].tolist()):
                 slots = line_sets(texts, least_words).words >> np.uint64(64 - SLOT_BITS)
-                counts += np.bincount(slots.astype(np.int64), minlength=len(counts))
+                slots, n = np.unique(slots, return_counts=True)
+                counts[slots.astype(np.int64)] += n.astype(np.uint32)
         yield pack_counts(counts)
 
     parts = stage(docs.select("text").mapInPandas(count, PARTS), "word-counts")
