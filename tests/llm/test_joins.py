@@ -1,10 +1,12 @@
 """Line dedup, n-gram join, URL rules and archives against brute force, on small made-up rows."""
 
+import hashlib
 import random
+import re
 
 import pytest
 
-from tolltally.llm import line_dedup
+from tolltally.llm import line_dedup, url_rules
 from tolltally.llm.line_dedup import dedup_lines
 from tolltally.llm.ngram_join import ngram_components
 from tolltally.llm.url_rules import judge_urls
@@ -85,6 +87,48 @@ def test_the_longest_rule_decides(spark):
     assert all((r.rule, r.verdict) == list(urls.values())[r.page_id] for r in found)
 
 
+def longest_rule(url, rules):
+    """The rule and verdict for a URL, every rule tried in turn."""
+    parts = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
+    host, path = (parts[1].lower(), parts[2]) if parts else ("", "")
+    fits = [(len(rule), len(domain), verdict == "block", rule, verdict) for rule, verdict in rules
+            for domain, slash, rest in [rule.partition("/")] if ("." + host).endswith("." + domain) and path.startswith(slash + rest)]
+    return max(fits)[3:] if fits else (None, "allow")
+
+
+@pytest.mark.parametrize("digits", [8, 1])
+def test_rules_equal_those_of_a_search_through_all(spark, monkeypatch, digits):
+    """With prefixes of one digit most expressions meet rules of other hosts."""
+    monkeypatch.setattr(url_rules, "PREFIX_DIGITS", digits)
+    rng = random.Random(7)
+
+    def address():
+        return ".".join(rng.choices("abc", k=rng.randint(1, 3))), "".join("/" + x for x in rng.choices(["d", "e", "de", ""], k=rng.randint(0, 3)))
+
+    rules = sorted({"".join(address()): rng.choice(["allow", "block"]) for _ in range(60)}.items())
+    urls = [rng.choice(["http://", "X://", ""]) + "".join(address()) + rng.choice(["", "?a/b", "#://c/"]) for _ in range(400)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = judge_urls(pages, spark.createDataFrame(rules, "rule string, verdict string"))
+    assert {r.page_id: (r.rule, r.verdict) for r in found.collect()} == {i: longest_rule(u, rules) for i, u in enumerate(urls)}
+    assert judge_urls(pages.limit(0), spark.createDataFrame(rules, "rule string, verdict string")).count() == 0
+    assert {r.verdict for r in judge_urls(pages, spark.createDataFrame([], "rule string, verdict string")).collect()} == {"allow"}
+
+
+def test_archives_hold_every_payload_once(spark):
+    rng = random.Random(3)
+    bodies = [None, "", "x" * 99, "x" * 100, "é" * 50] + ["".join(rng.choices("ab\r\n", k=rng.randint(90, 110))) for _ in range(10)]
+    pages = [(i, f"http://a/{i}", rng.choice(bodies)) for i in rng.sample(range(1000), 80)]
+    first, want = {}, {}
+    for page, _, body in sorted(pages):
+        payload = (body or "").encode()
+        origin = first.setdefault(payload, page) if len(payload) >= 100 else page
+        want[page] = (len(payload), hashlib.sha256(payload).hexdigest(), *(("response", None) if origin == page else ("revisit", origin)))
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = read_warc(write_warc(table)).collect()
+    assert {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in found} == want and len(found) == 80
+    assert read_warc(write_warc(table.limit(0))).count() == 0
+
+
 def test_archives_round_trip(spark):
     long = "ä\r\n\r\n" * 60_000
     pages = [(1, "http://a/\r\nb", long), (2, None, long), (3, "http://c/", None), (4, "u", "short"), (5, "u", "short"), (None, "u", long), (1, "u", long)]

@@ -82,6 +82,20 @@ def test_packing_holds_every_token_once_without_padding(docs):
         assert (own["offset"] == own["length"].cumsum() - own["length"]).all() and size <= 1024 and size & (size - 1) == 0
 
 
+def test_pieces_of_a_document_are_its_ids_in_order(spark):
+    rng = random.Random(2)
+    texts = [None, ""] + [" ".join(rng.choices(["one", "größer", "12", "\n"], k=rng.choice([1, 30, 700, 3000]))) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = pack_documents(docs, tokenizer_file(BYTE_TOKENIZER)).toPandas().sort_values("start")
+    for i, text in enumerate(texts):
+        ids, place = np.array([*library_ids(BYTE_TOKENIZER, text), 0], "<u4"), 0
+        for r in pieces[pieces["doc_id"] == i].itertuples():
+            assert (r.start, r.doc_tokens, r.ids_crc32) == (place, len(ids), zlib.crc32(ids[place:place + r.length].tobytes()))
+            place += r.length
+        assert place == len(ids)
+    assert pack_documents(docs.limit(0), tokenizer_file(BYTE_TOKENIZER)).count() == 0
+
+
 def test_fingerprints_follow_edits(spark):
     words = [f"w{i * 7919 % 1000}" for i in range(600)]
     text, moved = " ".join(words), " ".join(words[300:] + words[:300])

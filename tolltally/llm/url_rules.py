@@ -78,12 +78,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
                    .withColumn("suffix", F.explode(host_suffixes(url_host(url), labels or 1)))
                    .withColumn("folder", F.explode(path_folders(F.col("path"), folders or 0)))
                    .withColumn("found_by", F.sha2(F.concat("suffix", "folder"), 256)))
-    fits = ((F.substring("found_by", 1, PREFIX_DIGITS) == index["prefix"])
-            & (F.col("found_by") == index["digest"]) & F.col("path").startswith(index["rule_path"]))
-    match = F.when(F.col("rule").isNotNull(), F.struct(
+    same_prefix = F.substring("found_by", 1, PREFIX_DIGITS) == index["prefix"]
+    confirmed = (F.col("found_by") == F.col("digest")) & F.col("path").startswith(F.col("rule_path"))
+    match = F.when(confirmed, F.struct(
         F.length("rule").alias("length"), F.length("rule_host").alias("host_length"),
         (F.col("verdict") == "block").alias("blocks"), "rule", "verdict"))
-    return (expressions.join(index, fits, "left")
+    return (expressions.join(index, same_prefix, "left")
             .groupBy("id", "url").agg(F.max("copies").alias("copies"), F.max(match).alias("match"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(F.col("id").alias(id_col), url_host(url).alias("host"), url_path(url).alias("path"),
