@@ -4,11 +4,15 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from tests import builders as b
 from tolltally.operators.concurrency import peak_load
 from tolltally.operators.feeds import delivery_id, shared_plan_totals
+from tolltally.operators.limits import client_limits, limit_alerts
 from tolltally.operators.rating import client_prices, rate_messages
 from tolltally.operators.retry import classified, ledger_tables, read_errors, retry_errors, write_new_errors
+from tolltally.operators.silences import sender_silences
 from tolltally.plans import call_reports
 from tolltally.sources.sinks import write_by_day
 from tolltally.streaming.inbox import archive_topic, archived_copies, publish_inbox
@@ -91,3 +95,39 @@ def test_inbox_files_reach_the_archive_once(spark, tmp_dir):
     assert carry() == first
     drop("two.txt", "a;b\n\r\n")
     assert carry() == first | {"a;b": 2, "\r": 1}
+
+
+def test_a_sender_is_silent_after_a_gap_far_longer_than_usual(spark):
+    day = [("a", at(FIRST, f"10:00:{s:02}")) for s in range(30)]
+    rows = [*day, ("a", at(FIRST, "14:30:00")), ("a", at(FIRST, "14:30:00")), ("b", at(FIRST, "09:00:00")), (None, at(FIRST, "14:30:10")),
+            *[("", at(FIRST, f"08:00:0{s}")) for s in range(9)]]
+    feed = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(rows)], "seq long, key string, ingest_ts timestamp")
+    want = [("", at(FIRST, "08:00:08"), None, 23_410 / 9), ("a", at(FIRST, "10:00:29"), at(FIRST, "14:30:00"), 16_210 / 32)]
+    assert sorted(tuple(r) for r in sender_silences(feed.union(feed)).collect()) == want
+    assert sender_silences(feed.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("block", [1, 3, 1000])
+def test_an_alert_is_the_first_call_above_the_limit_of_that_moment(spark, block):
+    documents = [("client:1:limits", '{"limit": 100}', 1), ("client:1:limits", "", 5), ("client:1:limits", '{"limit": 130}', 8), ("client:01:limits", '{"limit": 1}', 1),
+                 ("client:2:limits", '{"limit": "5"}', 1), ("client:3:limits", '{"limit": 5}', 9), ("client:4:limits", '{"limit": 10}', 2)]
+    february = dt.date(2024, 2, 1)
+    calls = [(1, FIRST, 60, 2), (1, SECOND, 40, 3), (1, february, 90, 4), (1, FIRST, 20, 6), (1, FIRST, 10, 9), (1, THIRD, 1, 10), (1, FIRST, 50, 11),
+             (2, FIRST, 99, 3), (3, FIRST, 99, 3), (4, february, 11, 3), (4, february, 11, 4)]
+    limits = client_limits(spark.createDataFrame(documents, "key string, json string, seq long"))
+    table = spark.createDataFrame(calls, "client_id int, call_date date, duration int, seq long")
+    assert sorted(tuple(r) for r in limit_alerts(table, limits, block).collect()) == [(1, FIRST, 10, 131, 130), (4, february, 3, 11, 10)]
+
+
+def test_calls_under_other_clients_prices_and_changes_of_totals(spark, tmp_dir):
+    values = [b.ticket(duration="100"), b.ticket(duration="40"), b.ticket(duration="100", project="again"), b.ticket(duration="9", dialed="17"), b.ticket(duration="5", center="10")]
+    days = [at(dt.date(2024, 1, d), "12:00:00") for d in (6, 7, 5, 5, 5)]
+    b.write_tables(spark, tmp_dir, messages=b.messages(spark, values, ts=days), centers=b.centers(spark), tariffs=b.tariffs(spark), price_list=b.price_list(spark))
+    compared = sorted(tuple(r) for r in call_reports.price_list_comparison(spark, tmp_dir).collect())
+    assert compared == [(1, 1, 2, 1, Decimal("0.28")), (1, 10, 2, 1, Decimal("0.14")), (10, 1, 1, 0, Decimal("0.01")), (10, 10, 1, 0, Decimal("0.005"))]
+    topic, zero = f"{tmp_dir}/topic", Decimal(0)
+    for _ in range(2):
+        changes = sorted(tuple(r) for r in call_reports.publish_changed_totals(spark, tmp_dir, topic).collect())
+        assert changes == [(dt.date(2024, 1, 5), 1, FIRST, 6, 0, zero, 0, 100, Decimal("0.2"), 1), (dt.date(2024, 1, 5), 10, FIRST, 4, 0, zero, 0, 5, Decimal("0.005"), 1),
+                           (dt.date(2024, 1, 7), 1, FIRST, 6, 100, Decimal("0.2"), 1, 140, Decimal("0.28"), 2)]
+    assert spark.read.parquet(topic).count() == 3

@@ -1,6 +1,7 @@
 """Keyed tables, range operations, archive, cache and numbering."""
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tolltally.operators.archive import archive_delta, archive_rows, read_archiv
 from tolltally.operators.cache import cache_entries, cache_upsert, center_lookup, merge_cache
 from tolltally.operators.numbering import number_rows
 from tolltally.operators.tables import KeyedTable, delete_ranges, last_write_wins
+from tolltally.session import note_made
 
 D = [dt.date(2024, 1, d) for d in range(1, 5)]
 
@@ -61,6 +63,15 @@ def test_deleting_a_whole_day_drops_it(spark, tmp_dir):
     assert days == {D[1], D[2]}
 
 
+def test_the_folder_of_an_emptied_day_goes_from_a_table_of_this_run(spark, tmp_dir):
+    path = note_made(f"{tmp_dir}/t")
+    schema = _day_table(spark, path)
+    assert delete_ranges(spark, path, schema, b.requests(spark, [(i, i, D[0], D[1], "delete") for i in (1, 10)])) == 2
+    assert not os.path.exists(f"{path}/call_date={D[0]}") and os.path.exists(f"{path}/call_date={D[1]}")
+    assert delete_ranges(spark, path, schema, b.requests(spark, [(i, i, D[0], D[3], "delete") for i in (1, 10)])) == 4
+    assert spark.read.parquet(path).count() == 0
+
+
 def test_range_totals_zero_when_nothing_selected(spark):
     r = spark.createDataFrame([(1, D[0], 10, 1)], "client_id int, call_date date, duration long, quantity long")
     r = r.withColumn("cost", F.lit(1).cast("decimal(28,6)"))

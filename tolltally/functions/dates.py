@@ -1,4 +1,5 @@
-"""Date and time expressions. None depends on the session time zone."""
+"""Date and time expressions. None depends on the session time zone, but for
+a timestamp given to :func:`format_date`."""
 
 from __future__ import annotations
 
@@ -44,12 +45,13 @@ def hhmmss(ts: Column) -> Column:
 
 
 def format_timestamp_millis(ts: Column) -> Column:
-    """A timestamp as 17 digits, to the millisecond (yyyyMMddHHmmssSSS)."""
-    return F.date_format(ts, "yyyyMMddHHmmssSSS")
+    """A timestamp as 17 digits in UTC, to the millisecond (yyyyMMddHHmmssSSS)."""
+    millis = F.pmod(F.floor(F.unix_micros(ts) / 1000), F.lit(1000)).cast("int")
+    return F.concat(yyyymmdd(utc_date(ts)), hhmmss(ts), F.format_string("%03d", millis))
 
 
 def format_date(c: Column, pattern: str = "yyyyMMdd") -> Column:
-    """Format a date or timestamp with a datetime pattern."""
+    """Format a date with a datetime pattern. A timestamp is shown in the session time zone."""
     return F.date_format(c, pattern)
 
 

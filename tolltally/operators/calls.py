@@ -8,6 +8,8 @@ call collapse before the shuffle however many there are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,18 @@ def store_calls(rated: DataFrame, extra: tuple[str, ...] = ("ingest_ts",)) -> Da
     return agg.select("call_key", *[F.col("_c." + c).alias(c) for c in payload])
 
 
+def first_calls(rated: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per call_key from the lowest seq, with the named columns only.
+
+    Spares the shuffle of raw tickets where a job does not store the calls.
+    Two tickets can share a key though their fields differ, as a separator
+    inside a field may stand for one between fields; they are one call.
+    """
+    first = (rated.where(F.col("call_key").isNotNull()).groupBy("call_key")
+             .agg(F.min_by(F.struct(*columns), F.col("seq")).alias("first")))
+    return first.select("call_key", "first.*")
+
+
 def call_text(calls: DataFrame) -> DataFrame:
     """Add ``call_text``: a compact JSON rendering of the call columns."""
     fields = [F.col(c) for c in CALL_COLUMNS if c not in ("call_date", "start_ts")]

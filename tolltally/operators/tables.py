@@ -4,22 +4,22 @@ delete, for any declared table.
 A keyed table is a Parquet folder with declared key columns and an order
 column that says which write is later. Writes merge by key with the last
 non-NULL write winning per column. Day-partitioned tables delete a client's
-day range by rewriting only the touched day partitions; a day left with no
-rows is overwritten empty, so it is gone when read back.
+day range by rewriting only the touched day partitions.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tolltally.operators.ranges import inside_ranges, outside_ranges
-from tolltally.session import checkpoint_root, staged
+from tolltally.session import checkpoint_root, remove_made, staged
 from tolltally.sources.sinks import write_by_day
 
 log = logging.getLogger(__name__)
@@ -98,7 +98,9 @@ class KeyedTable:
         """Create the table empty when no folder is there yet."""
         try:
             spark.read.schema(self._stored_schema()).parquet(self.path).limit(0).collect()
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             w = spark.createDataFrame([], self.schema).write.mode("ignore")
             if self.partition_by:
                 w = w.partitionBy(*self.partition_by)
@@ -131,7 +133,8 @@ class KeyedTable:
         existing = stored.where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
         merged = keyed_upsert(existing, writes, self.keys, self.order)
         merged = merged.withColumn(BUCKET, self._bucket()).select(*cols, BUCKET).transform(staged)
-        (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # a rebalance splits buckets that have outgrown one task
+        (merged.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(BUCKET).parquet(self.path))
         return self.read(spark)
 
@@ -149,27 +152,48 @@ def delete_ranges(spark: SparkSession, path: str, schema: T.StructType, requests
                   date_col: str = "call_date") -> int:
     """Delete rows of a day-partitioned table selected by any request.
 
-    Only day partitions holding a deleted row are read back and rewritten
-    (the day list is small: at most one entry per calendar day); a day left
-    empty is overwritten with no rows, so it is gone when read back.
     Returns and logs the number of deleted rows.
     """
+    return replace_ranges(spark, path, schema, requests, None, date_col)
+
+
+def replace_ranges(spark: SparkSession, path: str, schema: T.StructType, requests: DataFrame, fresh: DataFrame | None,
+                   date_col: str = "call_date", merge: Callable[[DataFrame], DataFrame] | None = None) -> int:
+    """Delete the rows of a day-partitioned table that any request selects and
+    put the rows ``fresh`` into the same days, in one write.
+
+    There is no moment at which the old rows are gone and the new ones not
+    there yet, so a job that fails can be run again. ``merge`` combines the rows
+    of the touched days, kept and fresh, such as by summing totals.
+
+    Only day partitions with a deleted or a fresh row are read back and
+    rewritten (the day list is small: at most one entry per calendar day). A day
+    left empty is dropped if this process made the table, else overwritten
+    with no rows. Returns and logs the number of deleted rows.
+    """
     checkpoint_root(spark)
     table = spark.read.schema(schema).parquet(path)
-    per_day = (inside_ranges(table.select("client_id", date_col), requests, date_col)
-               .groupBy(date_col).agg(F.count(F.lit(1)).alias("n")).collect())
+    hit = inside_ranges(table.select("client_id", date_col), requests, date_col).select(date_col, F.lit(1).alias("n"))
+    if fresh is not None:
+        hit = hit.unionByName(fresh.select(date_col, F.lit(0).alias("n")))
+    per_day = hit.groupBy(date_col).agg(F.sum("n").alias("n")).collect()
     deleted = sum(int(r.n) for r in per_day)
     log.info("deleting %d rows from %s", deleted, path)
-    if deleted == 0:
+    if not per_day:
         return 0
     days = [r[0] for r in per_day]
-    kept = outside_ranges(table.where(F.col(date_col).isin(days)), requests, date_col)
-    kept = kept.select(*schema.fieldNames()).transform(staged)
+    kept = outside_ranges(table.where(F.col(date_col).isin(days)), requests, date_col).select(*schema.fieldNames())
+    if fresh is not None:
+        kept = kept.unionByName(fresh.select(*schema.fieldNames()))
+    kept = (merge(kept) if merge else kept).select(*schema.fieldNames()).transform(staged)
     kept_days = {r[0] for r in kept.select(date_col).distinct().collect()}
     write_by_day(kept, path, date_col)
-    data_cols = [f for f in schema.fields if f.name != date_col]
-    empty = spark.createDataFrame([], T.StructType(data_cols))
-    for day in days:
-        if day not in kept_days:
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={day.isoformat()}")
+    emptied = [day for day in days if day not in kept_days]
+    # the last day of a table stays as an empty file, which keeps its columns
+    droppable = bool(emptied) and (bool(kept_days) or not table.where(~F.col(date_col).isin(days)).isEmpty())
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != date_col]))
+    for day in emptied:
+        partition = f"{date_col}={day.isoformat()}"
+        if not (droppable and remove_made(spark, path, partition)):
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}")
     return deleted

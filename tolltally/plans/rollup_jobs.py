@@ -21,7 +21,7 @@ from tolltally.operators.tables import delete_ranges
 from tolltally.plans.billing import rated_feed, stored_calls, write_errors
 from tolltally.plans.concurrent import run_all
 from tolltally.schemas import CALL_COLUMNS
-from tolltally.session import new_workspace, staged
+from tolltally.session import new_workspace, note_made, staged
 from tolltally.sources.sinks import write_by_day
 from tolltally.sources.tables import read_table
 
@@ -38,44 +38,40 @@ ROLLUP_INPUT_COLUMNS = [
 ]
 
 
-def billable_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries rated as billable calls (status 1), redelivered rows included."""
+def rated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries rated as calls of any status, redelivered rows included."""
     r = rated_feed(spark, data_dir, copies=True).where(F.col("call_key").isNotNull())
-    return C.billable_filter(r).select("call_key", "seq", "message", "ingest_ts", *CALL_COLUMNS)
+    return r.select("call_key", "seq", "message", "ingest_ts", *CALL_COLUMNS)
 
 
 def unique_billable(deliveries: DataFrame) -> DataFrame:
-    """One row per call key, from its lowest seq, with the columns rollups read.
-
-    Two tickets can share a key though their fields differ, as a separator
-    inside a field may stand for one between fields; they are one call.
-    """
-    payload = [c for c in ROLLUP_INPUT_COLUMNS if c != "call_key"]
-    first = deliveries.groupBy("call_key").agg(F.min_by(F.struct(*payload), F.col("seq")).alias("first"))
-    return first.select("call_key", "first.*")
+    """The billable ones among the calls, each as its lowest seq has it."""
+    return C.billable_filter(C.first_calls(deliveries, [c for c in ROLLUP_INPUT_COLUMNS if c != "call_key"]))
 
 
 def billable_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billable stored calls with the columns rollups read."""
-    return unique_billable(billable_deliveries(spark, data_dir))
+    return unique_billable(rated_deliveries(spark, data_dir))
 
 
 def rejects_of(deliveries: DataFrame, specs=R.ROLLUPS) -> DataFrame:
     """Error rows for billable calls lacking a rollup's required value.
 
-    Only calls failing some rollup's requirement are stored (lowest seq per
-    key, with the raw ticket), so the wide aggregate touches few rows.
+    A row carries its raw ticket into the shuffle only where it lacks such a
+    value, so the aggregate stays narrow.
     """
     lacking = F.lit(False)
     for spec in specs:
         for c in spec.required:
             lacking = lacking | F.col(c).isNull()
-    return R.rollup_rejects(C.store_calls(deliveries.where(lacking)), specs)
+    reject = F.when((F.col("status_id") == 1) & lacking, F.struct("seq", "message", "ingest_ts", *CALL_COLUMNS))
+    first = deliveries.groupBy("call_key").agg(F.min_by(reject, F.col("seq")).alias("first"))
+    return R.rollup_rejects(first.where(F.col("first").isNotNull()).select("call_key", "first.*"), specs)
 
 
 def rejected_calls(spark: SparkSession, data_dir: str, specs=R.ROLLUPS) -> DataFrame:
     """Rollup error rows over the feed's billable calls."""
-    return rejects_of(billable_deliveries(spark, data_dir), specs)
+    return rejects_of(rated_deliveries(spark, data_dir), specs)
 
 
 def _columns(spec: R.RollupSpec) -> list[str]:
@@ -93,7 +89,7 @@ def read_rollup(spark: SparkSession, spec: R.RollupSpec, path: str) -> DataFrame
 
 def _stored_rollup(spark: SparkSession, data_dir: str, spec: R.RollupSpec, job: str) -> DataFrame:
     ws = new_workspace(spark, job)
-    deliveries = billable_deliveries(spark, data_dir).transform(staged)
+    deliveries = rated_deliveries(spark, data_dir).transform(staged)
     run_all([lambda: write_errors(rejects_of(deliveries, [spec]), f"{ws}/errors"),
              lambda: write_rollup(R.compute_rollup(unique_billable(deliveries), spec), spec,
                                   f"{ws}/rollup_{spec.name}")])
@@ -153,12 +149,12 @@ def rollup_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five rollups over one input of billable calls, each stored in its
     own table, rejected calls sent to errors; returned in the shared shape.
 
-    The billable deliveries are rated once and staged; the six table
-    writes then run as concurrent jobs over that input.
+    The deliveries are rated once and staged, and so are the calls they make;
+    the six table writes then run as concurrent jobs over these.
     """
     ws = new_workspace(spark, "rollup_all")
-    deliveries = billable_deliveries(spark, data_dir).transform(staged)
-    billable = unique_billable(deliveries)
+    deliveries = rated_deliveries(spark, data_dir).transform(staged)
+    billable = unique_billable(deliveries).transform(staged)
     paths = {spec.name: f"{ws}/rollup_{spec.name}" for spec in R.ROLLUPS}
     actions = [lambda: write_errors(rejects_of(deliveries), f"{ws}/errors")]
     for spec in R.ROLLUPS:
@@ -219,7 +215,7 @@ def rollup_remove(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested clients' day ranges from the stored
     service-plan rollup; emptied days are dropped. Returns what remains."""
     ws = new_workspace(spark, "rollup_remove")
-    path = f"{ws}/rollup_service_plan"
+    path = note_made(f"{ws}/rollup_service_plan")
     write_rollup(R.compute_rollup(billable_calls(spark, data_dir), R.SERVICE_PLAN), R.SERVICE_PLAN, path)
     schema = spark.read.parquet(path).select(*_columns(R.SERVICE_PLAN)).schema
     delete_ranges(spark, path, schema, _delete_requests(spark, data_dir))
@@ -236,11 +232,11 @@ def _purge(spark: SparkSession, data_dir: str, ws: str, with_calls: bool) -> dic
     requests = _delete_requests(spark, data_dir)
     calls = stored_calls(spark, data_dir).transform(staged)
     billable = C.billable_filter(calls)
-    paths = {spec.name: f"{ws}/rollup_{spec.name}" for spec in R.ROLLUPS}
+    paths = {spec.name: note_made(f"{ws}/rollup_{spec.name}") for spec in R.ROLLUPS}
     actions = [lambda spec=spec: write_rollup(R.compute_rollup(billable, spec), spec, paths[spec.name])
                for spec in R.ROLLUPS]
     if with_calls:
-        paths["calls"] = f"{ws}/calls"
+        paths["calls"] = note_made(f"{ws}/calls")
         actions.append(lambda: write_calls(calls, paths["calls"]))
     run_all(actions)
 

@@ -21,7 +21,7 @@ from tolltally.operators.numbering import number_rows
 from tolltally.operators.tables import KeyedTable, delete_ranges
 from tolltally.plans.billing import stored_calls, write_calls
 from tolltally.plans.rollup_jobs import write_rollup
-from tolltally.session import new_workspace, staged
+from tolltally.session import new_workspace, note_made, staged
 from tolltally.sources.connectors import round_robin_keys
 from tolltally.sources.tables import read_table
 
@@ -146,7 +146,7 @@ def range_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested clients' day ranges from the stored calls
     (logging the count, dropping emptied days) and read the table back."""
     ws = new_workspace(spark, "range_delete")
-    path = f"{ws}/calls"
+    path = note_made(f"{ws}/calls")
     write_calls(stored_calls(spark, data_dir), path)
     req = ranges.requests_for(read_table(spark, data_dir, "range_requests"), ranges.DELETE)
     n = delete_ranges(spark, path, spark.read.parquet(path).schema, req)
