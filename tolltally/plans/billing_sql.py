@@ -149,6 +149,33 @@ deliveries AS""")
     .replace("t1.tariff_id AS t1_id,", "t1.tariff_id AS t1_id, t1.default_contract AS t1_default,")
     .replace("WHEN t1_id IS NOT NULL THEN false", "WHEN t1_id IS NOT NULL THEN t1_default"))
 
+# Records, and apart from them each line of those with several, all rated in one pass.
+# seq is made of the record's seq and, from 1, the line.
+MULTI_TICKET_RECOVERY_SQL = CLIENT_PRICED_CTE.replace("SELECT DISTINCT seq, key, value, ingest_ts FROM messages", r"""
+  WITH texts AS (
+    SELECT seq, partition_key AS key, arrival_ts AS ingest_ts, regexp_replace(coalesce(try(decode(data)),
+        array_to_string(list_transform(regexp_extract_all(hex(data), '..'), lambda x: chr(CAST('0x' || x AS INTEGER))), '')),
+      '(^|[\n\f])[\x00-\x09\x0B\x0D-\x20]*\|', '\1', 'g') AS value
+    FROM payloads
+  )
+  SELECT seq * 1000000 AS seq, key, value, ingest_ts FROM texts
+  UNION ALL
+  SELECT seq * 1000000 + unnest(range(1, len(string_split(value, chr(10))) + 1)), key, unnest(string_split(value, chr(10))), ingest_ts
+  FROM texts WHERE contains(value, chr(10))
+""") + """,
+whole AS (SELECT seq // 1000000 AS record, * FROM rated WHERE seq % 1000000 = 0),
+lines AS (
+  SELECT l.*, w.record FROM rated l JOIN whole w ON l.seq // 1000000 = w.record
+  WHERE l.seq % 1000000 > 0 AND w.reason = 'Ticket decoding fail'
+)
+SELECT record AS seq, CAST(seq % 1000000 - 1 AS INTEGER) AS line_no, call_key,
+  CASE WHEN reason IS NOT NULL THEN reason
+       WHEN call_key IN (SELECT call_key FROM whole WHERE call_key IS NOT NULL)
+         OR seq > min(seq) OVER (PARTITION BY call_key) THEN 'Call already exists'
+       WHEN status_id IS NULL THEN 'Failled to get Call status' END AS reason
+FROM lines
+"""
+
 MESSAGE_ROUTING_SQL = RATED_FEED_CTE + """
 SELECT seq, CASE WHEN starts_with(value, 'TICKET:') THEN 'ticket'
                  WHEN starts_with(value, 'CACHE:') THEN 'cache' ELSE 'unknown' END AS kind
