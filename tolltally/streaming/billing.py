@@ -104,7 +104,7 @@ class BillingBatch:
         run_all([write_archive, write_ledger] if self.archive else [write_ledger])
         rated = spark.read.parquet(store.load_path("ledger", load)).withColumn("reason", F.col("rate_reason"))
 
-        hist = store.read(spark, "calls", exclude_load=load)
+        hist = store.read(spark, store.history_table, exclude_load=load)
         hist_keys = None
         if hist is not None:
             # The batch's call days: at most one per calendar day, so a short
@@ -120,6 +120,9 @@ class BillingBatch:
             "call_key", "seq", "message", *CALL_COLUMNS, "ingest_ts")
         write_by_day(new_calls, store.load_path("calls", load))
         self._wrote("calls", batch_id)
+        if store.history_table != "calls":
+            write_by_day(new_calls.select("call_key", "seq", "call_date"), store.load_path(store.history_table, load))
+            self._wrote(store.history_table, batch_id)
 
         counted = new_calls
         if hist_keys is not None:

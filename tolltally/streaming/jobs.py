@@ -27,6 +27,7 @@ from tolltally.schemas import MESSAGES_SCHEMA
 from tolltally.sources.tables import read_table, stream_input_table, stream_table
 from tolltally.streaming.billing import ArchiveBatch, BillingBatch, CacheBatch
 from tolltally.streaming.corrections import correct_ranges
+from tolltally.streaming.retention import RetainingStore, RetentionBatch
 from tolltally.streaming.store import BillingStore
 from tolltally.streaming.versions import VersionedStore
 
@@ -222,6 +223,19 @@ def stream_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.daily_contents(spark)
 
 
+def retention_expiry(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Bill the feed in several micro-batches, after each of which call details,
+    messages and errors expire that are more than ``days`` older than the latest
+    arrival. Totals stay whole; returns them by client and day, with the number
+    of calls whose details are left."""
+    ws = new_workspace(spark, "retention_expiry")
+    store = RetainingStore(f"{ws}/store")
+    handler = RetentionBatch(store, _billing_handler(spark, data_dir, store, R.ROLLUPS, by_client=True), days)
+    run_until_done(feed_in_batches(spark, data_dir, f"{ws}/feed", 4), handler, f"{ws}/checkpoint")
+    handler.clear(spark)
+    return store.daily_retained(spark)
+
+
 def bill_feeds_together(spark: SparkSession, data_dir: str, feeds: Sequence[DataFrame]) -> DataFrame:
     """Bill several streams of messages into one store, a call that more than
     one delivers once. Returns the daily service-plan totals and how many of
