@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from tolltally.operators import dedup
+from tolltally.operators.retry import classified
 from tolltally.plans import billing, rollup_jobs
 from tolltally.plans.table_jobs import ticket_range_scan
+from tolltally.schemas import CALL_COLUMNS
+from tolltally.session import stage
+from tolltally.sources.sinks import write_by_day
 
 
 def plan(df):
@@ -54,3 +58,25 @@ def test_partition_of_a_hot_call_key_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_labelling_deliveries_moves_only_their_keys(spark):
+    seq = F.col("id")
+    text = F.repeat(F.lit("x"), 200)
+    rated = stage(spark.range(0, 1000, 1, 4).select(
+        seq.alias("seq"), F.when(seq % 10 > 0, (seq % 500).cast("string")).alias("call_key"),
+        F.when(seq % 10 == 0, F.lit("Null Call")).alias("reason"), text.alias("message")))
+    history = spark.createDataFrame([("7", -1)], "call_key string, seq long")
+    labelled = dedup.classify(rated, history=history, carry=("message",), unique=True)
+    assert "hashpartitioning" not in plan(labelled)
+    outcomes = {r.seq: r.outcome for r in labelled.collect()}
+    assert len(outcomes) == 1000
+    assert all(outcomes[n] == ("Null Call" if n % 10 == 0 else "new" if n < 500 and n != 7 else "Call already exists") for n in outcomes)
+
+
+def test_more_repeats_than_are_broadcast_give_the_same_labels(spark, monkeypatch):
+    rated = stage(spark.range(0, 300, 1, 4).select(
+        F.col("id").alias("seq"), (F.col("id") % 100).cast("string").alias("call_key"), F.lit(None).cast("string").alias("reason")))
+    monkeypatch.setattr(dedup, "BROADCAST_SEQS", 10)
+    labelled = dedup.classify(rated, unique=True).collect()
+    assert len(labelled) == 300 and all((r.outcome == "new") == (r.seq < 100) for r in labelled)
