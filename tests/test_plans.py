@@ -80,3 +80,16 @@ def test_more_repeats_than_are_broadcast_give_the_same_labels(spark, monkeypatch
     monkeypatch.setattr(dedup, "BROADCAST_SEQS", 10)
     labelled = dedup.classify(rated, unique=True).collect()
     assert len(labelled) == 300 and all((r.outcome == "new") == (r.seq < 100) for r in labelled)
+
+
+def test_text_form_of_calls_is_made_after_they_are_moved(spark, tmp_dir):
+    moved = []
+
+    def finish(rows):
+        moved.append(plan(rows))
+        return rows.withColumn("text", F.concat(F.lit("call "), "id"))
+
+    days = spark.range(4).withColumn("call_date", F.date_add(F.lit("2024-01-01"), F.col("id").cast("int")))
+    write_by_day(days, f"{tmp_dir}/calls", finish=finish)
+    assert "REBALANCE_PARTITIONS_BY_COL" in moved[0]
+    assert sorted(r.text for r in spark.read.parquet(f"{tmp_dir}/calls").collect()) == [f"call {i}" for i in range(4)]
