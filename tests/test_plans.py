@@ -93,3 +93,18 @@ def test_text_form_of_calls_is_made_after_they_are_moved(spark, tmp_dir):
     write_by_day(days, f"{tmp_dir}/calls", finish=finish)
     assert "REBALANCE_PARTITIONS_BY_COL" in moved[0]
     assert sorted(r.text for r in spark.read.parquet(f"{tmp_dir}/calls").collect()) == [f"call {i}" for i in range(4)]
+
+
+def test_ledger_of_a_retry_rates_each_message_once(spark):
+    rated = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rated.add(len(batch))
+            yield batch
+
+    call = {c: "string" for c in ("message", *CALL_COLUMNS)} | {"status_id": "int", "ingest_ts": "timestamp", "value": "string"}
+    rows = spark.range(50).select(F.col("id").alias("seq"), (F.col("id") % 40).cast("string").alias("call_key"),
+                                  F.lit(None).cast("string").alias("reason"), *[F.lit(None).cast(t).alias(c) for c, t in call.items()])
+    assert classified(rows.mapInPandas(count, rows.schema)).where("outcome = 'new'").count() == 40
+    assert rated.value == 50
