@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests import builders as b
-from tolltally.operators import ranges
+from tolltally.operators import ranges, tables
 from tolltally.operators.archive import archive_delta, archive_rows, read_archive
 from tolltally.operators.cache import cache_entries, cache_upsert, center_lookup, merge_cache
 from tolltally.operators.numbering import number_rows
@@ -53,6 +53,17 @@ def test_range_is_numeric_and_excludes_end(spark, tmp_dir):
     assert left == [(1, D[2]), (10, D[0]), (10, D[1]), (10, D[2])]
 
 
+def test_deleting_moves_no_rows_between_tasks(spark, tmp_dir, monkeypatch):
+    def moved(*args):
+        raise AssertionError("rows that stay in their day were shuffled")
+
+    path = f"{tmp_dir}/t"
+    schema = _day_table(spark, path)
+    monkeypatch.setattr(tables, "write_by_day", moved)
+    assert delete_ranges(spark, path, schema, b.requests(spark, [(1, 1, D[0], D[2], "delete")])) == 2
+    assert spark.read.parquet(path).count() == 4
+
+
 def test_deleting_a_whole_day_drops_it(spark, tmp_dir):
     path = f"{tmp_dir}/t"
     schema = _day_table(spark, path)
