@@ -43,6 +43,7 @@ def test_a_delivery_in_two_loads_has_one_outcome(spark, tmp_dir):
     BillingBatch(store, b.centers(spark), b.tariffs(spark))(feed, 9)
     BillingBatch(store, b.centers(spark), b.tariffs(spark, [(1, None, "16", 3, 4, None, True, None)]))(feed, 10)
     assert [(r.seq, r.reason) for r in store.outcomes(spark).collect()] == [(1, None)]
+    assert store.outcomes(spark, details=()).columns == ["seq", "call_key", "reason"]
 
 
 def test_an_empty_feed_leaves_an_empty_archive(spark, tmp_dir):
