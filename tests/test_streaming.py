@@ -5,9 +5,11 @@ import os
 from pyspark.sql import functions as F
 
 from tests import builders as b
+from tolltally.operators import dedup
 from tolltally.operators import rollups as R
+from tolltally.operators.rating import rate_messages
 from tolltally.plans import billing
-from tolltally.schemas import MESSAGES_SCHEMA
+from tolltally.schemas import CALL_COLUMNS, MESSAGES_SCHEMA
 from tolltally.sources.tables import stream_table
 from tolltally.streaming.billing import BillingBatch, CacheBatch
 from tolltally.streaming.jobs import run_until_done
@@ -127,3 +129,20 @@ def test_cache_sync_any_cut(spark, tmp_dir):
     s = stream_table(spark, f"{root}/messages.parquet", MESSAGES_SCHEMA, max_files_per_trigger=1)
     run_until_done(s, CacheBatch(store), f"{tmp_dir}/ck")
     assert rows(store.cache(spark)) == [("center:8", '{"v":2}', 11)]
+
+
+def test_a_batch_is_labelled_in_one_shuffle(spark, capsys):
+    values = [b.ticket(), b.ticket(), b.ticket(dialed="1700"), "x", b.ticket(dialed="1800")]  # made up
+    feed = b.messages(spark, values)
+    rated = rate_messages(feed.union(feed), b.centers(spark), b.tariffs(spark)).withColumnRenamed("reason", "rate_reason")
+    rated = rated.select("seq", "ingest_ts", "message", "rate_reason", "call_key", *CALL_COLUMNS)
+    first, second, third, _, last = rated.distinct().orderBy("seq").collect()
+    history = spark.createDataFrame([(third.call_key, 0, third.call_date), (last.call_key, 99, last.call_date)], "call_key string, seq long, call_date date")
+    for stored, want in ((None, [(False, False), (True, False), (False, False), (False, False), (False, False)]),
+                         (history, [(False, False), (True, False), (True, True), (False, False), (False, True)])):
+        rows = dedup.label_deliveries(rated, stored)
+        found = rows.orderBy("seq").collect()
+        assert [(r.is_repeat, r.is_stored) for r in found] == want
+        assert [r.call_key for r in found] == [first.call_key, second.call_key, third.call_key, None, last.call_key]
+        rows.explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
