@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tolltally.llm import line_dedup, url_rules
@@ -51,6 +52,31 @@ def test_lines_that_match_an_earlier_one_go(spark, texts, monkeypatch, reach):
     assert dedup_lines(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 67, 50])
+@pytest.mark.parametrize("least_level", [0, 8])
+def test_similar_lines_meet_and_few_others_do(percent, least_level):
+    """With ``least_level`` 8 every word is frequent."""
+    rng, lines = random.Random(percent), []
+    for _ in range(400):
+        line = rng.sample(range(300), rng.randint(5, 30))
+        if lines and rng.random() < 0.5:  # a copy with words left out and others put in
+            line = [w for w in rng.choice(lines) if rng.random() < 0.9] + line[:rng.randint(0, 3)]
+        lines.append(line)
+    sets = line_dedup.line_sets(["\n".join(" ".join(f"w{w}" for w in line) for line in lines)], 1)
+    levels = np.random.default_rng(1).integers(least_level, 12, 1 << line_dedup.SLOT_BITS).astype(np.uint8)
+    levels[levels == 0] = 1
+    of, keys, place, before, _ = line_dedup.index_keys(sets, levels, percent)
+    rows = {"set": sets.hashes()[of], "size": sets.size[of], "bits": sets.parity()[of], "place": place, "before": before}
+    a, b = np.nonzero(np.triu(keys[:, None] == keys[None, :], 1))
+    hit = line_dedup.may_match(rows, a, b, percent)
+    met, passed = set(zip(of[a], of[b])), set(zip(of[a[hit]], of[b[hit]]))
+    words = [set(lines[i]) for i in sets.line]
+    similar = {(i, j) for j in range(len(words)) for i in range(j) if words[i] != words[j] and alike(words[i], words[j], percent)}
+    assert similar and similar <= {(min(p), max(p)) for p in passed}
+    if percent >= 67 and least_level == 8:
+        assert len(met) < 4000  # of 79,800 pairs
+
+
 def test_lines_four_fifths_the_same_go_unless_told_otherwise(spark):
     line = " ".join(WORDS[:20])
     docs = spark.createDataFrame([(1, line), (2, line.replace("w7 ", "x ").replace("w9 ", "y ")), (3, " ".join(WORDS[5:25]))],

@@ -2,15 +2,19 @@
 
 An exact set-similarity join over the words of lines. Words are ordered by
 rarity, so a line's first few words are rare, and two lines with enough words
-in common must share one of them (prefix filter). Lines that meet must also be
-of similar length, have room for enough common words after the one they share
-(positional filter), and hold sets whose parity bits differ in few places. The
-Jaccard similarity of what is left is computed from the words, and of each
-match the later line goes.
-
-Words stand as 64-bit hashes. Lines that share a word are held against the
-earliest ones and those just before them, and meet all others only if none of
-these matches. So large groups of near copies cost in proportion to their size.
+in common must share one of them (prefix filter). A line with too few rare words
+may match one with which it shares none. Then all its rare words are among the
+few that differ, so the two must share a run of two frequent words that follow
+each other in that order, and lines are found by such runs besides. Thus the
+lines that meet stay few however frequent words become in a large corpus. They
+must also be of similar length, have few enough differing words before and after
+the place where they meet (positional filter), and hold sets whose parity bits
+differ in few places. The Jaccard similarity of what is left is computed from
+the words, and of each match the later line goes.
+
+Words stand as 64-bit hashes. Lines that share a word or run are held against
+the earliest ones and those just before them, and meet all others only if none
+of these matches. So large groups of near copies cost in proportion to their size.
 """
 
 from __future__ import annotations
@@ -33,6 +37,10 @@ SLOT_BITS = 22
 BLOCK_CHARS = 1 << 18
 #: Earliest lines and lines just before that each line is held against per shared word, and matches to follow up.
 EARLIEST, BEFORE, FOLLOWED = 4, 256, 3
+#: A word is rare if it is in fewer lines than 2 to this power, so that all of them can be held against each other.
+RARE_LEVEL = 8
+#: From this similarity on, lines that share no rare word must share a run of two frequent ones.
+RUNS_PERCENT = 67
 #: A word in more lines than 2 to this power is dealt to several tasks.
 HOT_LEVEL = 13
 MAX_SEEN = 200_000
@@ -104,21 +112,33 @@ def word_levels(docs: DataFrame, least_words: int) -> np.ndarray:
     return np.log2(np.maximum(total_counts(parts, 1 << SLOT_BITS), 1)).astype(np.uint8)
 
 
-def rarest_words(sets: LineSets, levels: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
-    """The words to find each line by: which line, the word, its place in order of rarity, and its level."""
+def index_keys(sets: LineSets, levels: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """The rare words and the runs of frequent ones to find each line by: which line, the key, its place in order of
+    rarity, three times the words before it that differ at least in a pair that meets here first, and its parts."""
     level = levels[(sets.words >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
     of = np.repeat(np.arange(len(sets.size)), sets.size)
     order = np.lexsort((sets.words, level, of))
+    words, level = sets.words[order], level[order].astype(np.int64)
     place = np.arange(len(of)) - sets.starts[of]
-    needed = place < (sets.size + sets.size * percent // -100 + 1)[of]
-    shared = level[order] > 0  # no other line has a word that is counted once
-    chosen = needed & shared
-    return of[chosen], sets.words[order][chosen], place[chosen], level[order][chosen]
+    rare = level < (RARE_LEVEL if percent >= RUNS_PERCENT else 64)
+    n_rare = np.bincount(of[rare], minlength=len(sets.size))
+    common = -(sets.size * percent // -100)
+    single = np.flatnonzero(rare & (place <= (sets.size - common)[of]) & (level > 0))  # no other line has a word that is counted once
+    # each word that only one of two lines has parts at most one pair of neighbours that both have
+    runs = np.where(n_rare > sets.size - common, 0, sets.size - 2 * common + common * 100 // percent - 2 * n_rare + 1)
+    run = np.flatnonzero(~rare & (place < (n_rare + runs)[of]) & (place < sets.size[of] - 1))
+    at = np.concatenate([single, run])
+    keys = np.concatenate([words[single], scramble(words[run] * MIX + words[np.minimum(run + 1, len(of) - 1)])])
+    before = np.concatenate([3 * place[single], place[run] + 2 * n_rare[of[run]]])
+    parts = np.ones(len(at), np.int64)
+    parts[:len(single)] <<= np.maximum(level[single] - HOT_LEVEL + 1, 0)
+    return of[at], keys, place[at], before, parts
 
 
 def marked_lines(docs: DataFrame, levels: np.ndarray, percent: int, least_words: int) -> DataFrame:
-    """A row (``id``, ``line``, ``set``) per line with ``size`` 0, and for each set and task one per rare word
-    with ``size``, ``bits``, ``word``, its ``place`` and the number of ``parts`` among which it is dealt."""
+    """A row (``id``, ``line``, ``set``) per line with ``size`` 0, and for each set and task one per key
+    with ``size``, ``bits``, ``word`` (or run), its ``place``, what differs ``before`` it and the number of ``parts``
+    among which it is dealt."""
     table = docs.sparkSession.sparkContext.broadcast(levels.tobytes())
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,38 +150,42 @@ def marked_lines(docs: DataFrame, levels: np.ndarray, percent: int, least_words:
                 new = np.array([h not in seen and not seen.add(h) for h in hashes.tolist()], bool)
                 if len(seen) > MAX_SEEN:  # a set may then be indexed twice
                     seen.clear()
-                of, words, place, level = rarest_words(sets, known, percent)
-                fresh = new[of] if len(of) else of > 0
-                of, words, place, level = of[fresh], words[fresh], place[fresh], level[fresh]
+                keys = index_keys(sets, known, percent)
+                fresh = new[keys[0]] if len(keys[0]) else keys[0] > 0
+                of, words, place, before, parts = (k[fresh] for k in keys)
                 none = np.zeros(len(every), np.int64)
-                parts = 1 << np.maximum(level.astype(np.int64) - HOT_LEVEL + 1, 0)
                 which = np.concatenate([every, of])
                 yield pa.record_batch({
                     "id": batch.column("id").take(pa.array(first + sets.text[which])), "line": pa.array(sets.line[which].astype(np.int32)),
                     "set": pa.array(hashes[which]), "size": pa.array(np.concatenate([none, sets.size[of]]).astype(np.int32)),
                     "bits": pa.array(np.concatenate([none, bits[of]])), "word": pa.array(np.concatenate([none, words.view(np.int64)])),
-                    "place": pa.array(np.concatenate([none, place]).astype(np.int32)), "parts": pa.array(np.concatenate([none, parts]).astype(np.int32))})
+                    "place": pa.array(np.concatenate([none, place]).astype(np.int32)),
+                    "before": pa.array(np.concatenate([none, before]).astype(np.int32)), "parts": pa.array(np.concatenate([none, parts]).astype(np.int32))})
 
     kind = docs.schema["id"].dataType.simpleString()
-    return stage(docs.mapInArrow(mark, f"id {kind}, line int, set long, size int, bits long, word long, place int, parts int"), "lines")
+    return stage(docs.mapInArrow(mark, f"id {kind}, line int, set long, size int, bits long, word long, place int, before int, parts int"), "lines")
 
 
-def may_match(a: pd.DataFrame, b: pd.DataFrame, percent: int) -> np.ndarray:
-    """The length, positional and parity filters; no similar pair fails them at the first word it shares."""
-    both = a["size"] + b["size"]
-    common = -(both * percent // -(100 + percent))
-    room = np.minimum(a["size"] - a["place"], b["size"] - b["place"])
-    differ = np.bitwise_count((a["bits"] ^ b["bits"]).view(np.uint64))
-    return ((np.minimum(a["size"], b["size"]) * 100 >= np.maximum(a["size"], b["size"]) * percent) & (room >= common)
-            & (differ <= both - 2 * common) & (a["set"] != b["set"]))
+def may_match(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the pairs of rows ``a`` and ``b`` pass the length, positional and parity filters; no similar pair
+    fails them at the first key it shares."""
+    size, other = rows["size"][a], rows["size"][b]
+    both = size + other
+    spare = both + 2 * (both * percent // -(100 + percent))
+    left = np.flatnonzero(rows["before"][a] + rows["before"][b] <= 3 * spare)
+    a, b, size, other, spare = a[left], b[left], size[left], other[left], spare[left]
+    after = np.abs(size - rows["place"][a] - other + rows["place"][b])
+    differ = np.bitwise_count((rows["bits"][a] ^ rows["bits"][b]).view(np.uint64))
+    return left[(np.minimum(size, other) * 100 >= np.maximum(size, other) * percent) & (differ <= spare)
+                & (rows["before"][a] + rows["before"][b] + 3 * after <= 3 * spare) & (rows["set"][a] != rows["set"][b])]
 
 
-FIELDS = ("word", "part", "set", "size", "bits", "place")
+FIELDS = ("word", "part", "set", "size", "bits", "place", "before")
 
 
 def candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets (``a``, ``b``) that share a rare word and may match. A set for which more
-    may be found than it was held against is paired with itself."""
+    """Pairs of sets (``a``, ``b``) that share a key and may match. A set for which more may
+    be found at a key than it was held against is paired with itself, with the key as ``word``."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept, kept_rank = {f: np.zeros(0, np.int64) for f in FIELDS}, np.zeros(0, np.int64)
         for batch in batches:
@@ -177,7 +201,7 @@ def candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
             found, pairs = np.zeros(n, np.int64), []
 
             def hold(at: np.ndarray, against: np.ndarray) -> None:
-                hit = may_match({f: v[at] for f, v in rows.items()}, {f: v[against] for f, v in rows.items()}, percent)
+                hit = may_match(rows, at, against, percent)
                 found[at[hit]] += 1
                 pairs.append((rows["set"][at[hit]], rows["set"][against[hit]]))
 
@@ -191,9 +215,9 @@ def candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
                     break
                 hold(left, left - back)
             new = np.arange(old, n)
-            more = rows["set"][new[(found[new] >= FOLLOWED) | (rank[new] > EARLIEST + BEFORE) | (rows["part"][new] >= 0)]]
-            a, b = (np.concatenate([*side, more]) for side in zip(*pairs))
-            yield pd.DataFrame({"a": a, "b": b})
+            more = new[(found[new] >= FOLLOWED) | (rank[new] > EARLIEST + BEFORE) | (rows["part"][new] >= 0)]
+            a, b = (np.concatenate([*side, rows["set"][more]]) for side in zip(*pairs))
+            yield pd.DataFrame({"a": a, "b": b, "word": np.append(np.zeros(len(a) - len(more), np.int64), rows["word"][more])})
             last = first[-1] if n else 0
             stay = np.arange(last, n)
             stay = stay if len(stay) <= EARLIEST + BEFORE else np.concatenate([stay[:EARLIEST], stay[-BEFORE:]])
@@ -202,7 +226,7 @@ def candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
     # a word in a single part has part -1
     part = F.when(F.col("parts") > 1, F.pmod("set", F.col("parts"))).otherwise(F.lit(-1)).cast("int")
     dealt = entries.withColumn("part", part).repartition("word", "part").sortWithinPartitions("word", "part", "id", "line")
-    return stage(dealt.select(*FIELDS).mapInPandas(compare, "a long, b long").distinct(), "line-pairs")
+    return stage(dealt.select(*FIELDS).mapInPandas(compare, "a long, b long, word long").distinct(), "line-pairs")
 
 
 def matching_pairs(pairs: DataFrame, docs: DataFrame, least_words: int, percent: int) -> DataFrame:
@@ -233,15 +257,17 @@ def matching_pairs(pairs: DataFrame, docs: DataFrame, least_words: int, percent:
     return stage(both.where(common * 100 >= (F.size("a_words") + F.size("b_words") - common) * percent).select("a", "b"), "line-matches")
 
 
-def unseen_pairs(entries: DataFrame, open_sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of an open set with any other that share a rare word and may match."""
-    left = entries.join(open_sets, "set", "left_semi").alias("x")
-    size, place, bits = ([F.col(f"{s}.{f}") for s in "xy"] for f in ("size", "place", "bits"))
-    common = F.ceil((size[0] + size[1]) * percent / (100 + percent))
-    fits: Column = ((F.least(*size) * 100 >= F.greatest(*size) * percent) & (F.least(size[0] - place[0], size[1] - place[1]) >= common)
-                    & (F.bit_count(bits[0].bitwiseXOR(bits[1])) <= size[0] + size[1] - 2 * common))
+def unseen_pairs(entries: DataFrame, open_keys: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a set with any other at one of its open keys (``set``, ``word``) that may match."""
+    near = stage(entries.join(open_keys.select("word").distinct(), "word", "left_semi"), "open-entries")
+    left = near.join(open_keys, ["set", "word"], "left_semi").alias("x")
+    size, place, bits, before = ([F.col(f"{s}.{f}") for s in "xy"] for f in ("size", "place", "bits", "before"))
+    spare = size[0] + size[1] - 2 * F.ceil((size[0] + size[1]) * percent / (100 + percent))
+    after = F.abs(size[0] - place[0] - size[1] + place[1])
+    fits: Column = ((F.least(*size) * 100 >= F.greatest(*size) * percent) & (before[0] + before[1] + 3 * after <= 3 * spare)
+                    & (F.bit_count(bits[0].bitwiseXOR(bits[1])) <= spare))
     on = (F.col("x.word") == F.col("y.word")) & (F.col("x.set") != F.col("y.set")) & fits
-    return left.join(entries.alias("y"), on).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
+    return left.join(near.alias("y"), on).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
 
 
 def later_sets(matches: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -266,11 +292,11 @@ def dedup_lines(docs: DataFrame, percent: int = 80, least_words: int = 5,
     lines, entries = marked.where("size = 0").select("id", "line", "set"), marked.where("size > 0")
     firsts = stage(lines.groupBy("set").agg(F.min(F.struct("id", "line")).alias("first")), "first-lines")
     candidates = candidate_pairs(entries, percent)
-    pairs = candidates.where("a <> b")
+    pairs = candidates.where("a <> b").select("a", "b")
     later = stage(later_sets(matching_pairs(pairs, texts, least_words, percent), firsts), "later-sets")
-    open_sets = stage(candidates.where("a = b").select(F.col("a").alias("set")).join(later, "set", "left_anti"), "open-sets")
-    if not open_sets.isEmpty():
-        unseen = stage(unseen_pairs(entries, open_sets, percent).join(pairs, ["a", "b"], "left_anti"), "more-line-pairs")
+    open_keys = stage(candidates.where("a = b").select(F.col("a").alias("set"), "word").join(later, "set", "left_anti"), "open-keys")
+    if not open_keys.isEmpty():
+        unseen = stage(unseen_pairs(entries, open_keys, percent).join(pairs, ["a", "b"], "left_anti"), "more-line-pairs")
         later = later.union(later_sets(matching_pairs(unseen, texts, least_words, percent), firsts)).distinct()
     near = firsts.join(later.withColumn("near", F.lit(True)), "set", "left")
     removed = (lines.join(near, "set").where(F.col("near") | (F.struct("id", "line") > F.col("first")))
