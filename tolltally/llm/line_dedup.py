@@ -44,6 +44,8 @@ RUNS_PERCENT = 67
 #: A word in more lines than 2 to this power is dealt to several tasks.
 HOT_LEVEL = 13
 MAX_SEEN = 200_000
+#: So many open keys at most are sent to all tasks.
+MAX_SENT = 1_000_000
 
 
 @dataclass
@@ -259,7 +261,10 @@ def matching_pairs(pairs: DataFrame, docs: DataFrame, least_words: int, percent:
 
 def unseen_pairs(entries: DataFrame, open_keys: DataFrame, percent: int) -> DataFrame:
     """All pairs of a set with any other at one of its open keys (``set``, ``word``) that may match."""
-    near = stage(entries.join(open_keys.select("word").distinct(), "word", "left_semi"), "open-entries")
+    words = open_keys.select("word").distinct()
+    if words.count() <= MAX_SENT:  # spares the index a shuffle
+        words = F.broadcast(words)
+    near = stage(entries.join(words, "word", "left_semi"), "open-entries")
     left = near.join(open_keys, ["set", "word"], "left_semi").alias("x")
     size, place, bits, before = ([F.col(f"{s}.{f}") for s in "xy"] for f in ("size", "place", "bits", "before"))
     spare = size[0] + size[1] - 2 * F.ceil((size[0] + size[1]) * percent / (100 + percent))
