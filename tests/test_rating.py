@@ -1,6 +1,7 @@
 """Rating, call keys and deduplication on hand-built tickets."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests import builders as b
 from tolltally.operators import dedup
 from tolltally.operators.calls import caller_identity, store_calls
-from tolltally.operators.rating import ReferenceDataError, rate_messages, reference_key_check
+from tolltally.operators.rating import ReferenceDataError, client_prices, rate_messages, reference_key_check
 
 
 def rated(spark, values, seqs=None):
@@ -95,3 +96,15 @@ def test_caller_identity(spark, pw, kind, ident):
     df = spark.createDataFrame([("k", pw, "1008")], "call_key string, password string, extension string")
     r = caller_identity(df).first()
     assert (r.identifier_type, r.identifier) == (kind, ident)
+
+
+def test_generated_code_is_short_enough_to_be_compiled(spark, capsys):
+    feed = b.messages(spark, [b.ticket()])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the code is there before the job runs
+    try:
+        for prices in (b.tariffs(spark), client_prices(b.price_list(spark))):
+            store_calls(rate_messages(feed, b.centers(spark), prices)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; the JVM interprets longer methods, row by row

@@ -64,6 +64,17 @@ def test_deleting_moves_no_rows_between_tasks(spark, tmp_dir, monkeypatch):
     assert spark.read.parquet(path).count() == 4
 
 
+def test_deleting_writes_the_rows_that_stay_once(spark, tmp_dir, monkeypatch):
+    def written(*args):
+        raise AssertionError("rows that stay were written a second time")
+
+    path = f"{tmp_dir}/t"
+    schema = _day_table(spark, path)
+    monkeypatch.setattr(tables, "staged", written)
+    assert delete_ranges(spark, path, schema, b.requests(spark, [(1, 1, D[0], D[2], "delete")])) == 2
+    assert sorted(r.call_key for r in spark.read.parquet(path).collect()) == sorted([f"1-{D[2]}", *[f"10-{d}" for d in D[:3]]])
+
+
 def test_deleting_a_whole_day_drops_it(spark, tmp_dir):
     path = f"{tmp_dir}/t"
     schema = _day_table(spark, path)
