@@ -5,6 +5,7 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders as b
 from tolltally.operators import dedup
@@ -108,3 +109,12 @@ def test_generated_code_is_short_enough_to_be_compiled(spark, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000  # bytes; the JVM interprets longer methods, row by row
+
+
+def test_first_rows_move_only_where_keys_repeat(spark, tmp_dir, capsys):
+    rows = [("a", 3, "late"), ("a", 1, "first"), ("b", 2, None), (None, 5, "x"), (None, 4, "y"), ("c", 6, "z")]
+    spark.createDataFrame(rows, "key string, seq long, text string").write.parquet(f"{tmp_dir}/t")
+    first = dedup.first_of_each(spark.read.parquet(f"{tmp_dir}/t"), "key", F.col("seq"), ["seq", "text"])
+    first.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1  # of the repeated keys' rows
+    assert {tuple(r) for r in first.collect()} == {("a", 1, "first"), ("b", 2, None), (None, 4, "y"), ("c", 6, "z")}
